@@ -91,3 +91,13 @@ def exact_std(n: Column | str, s1: Column | str, s2: Column | str, sample: bool)
     den = (cnt * (cnt - 1) if sample else cnt * cnt).cast("double")
     ok = (cnt > 1) if sample else (cnt > 0)
     return F.when(ok, F.sqrt(F.greatest(num, F.lit(0.0)) / den))
+
+
+def sql_round_ratio(numerator: str, denominator: str, places: int) -> str:
+    """SQL text of ``round_ratio`` for engines with integral ``//`` on integers (DuckDB).
+
+    Both operands must be integral expressions; scale decimals to integers first.
+    """
+    p = 10**places
+    n, d = f"({numerator})", f"({denominator})"
+    return f"(CASE WHEN {d} > 0 THEN sign({n}) * ((2 * abs({n}) * {p} + {d}) // (2 * {d})) / {p}.0 END)"
