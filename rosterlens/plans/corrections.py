@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.model import SHIFT_COLUMNS, Roster
+from rosterlens.operators.staffing import DEPT_UNDERSTAFFING_SQL
 from rosterlens.sources.storage import write_table
 
 VALUE_COLUMNS = SHIFT_COLUMNS[1:]
@@ -68,3 +69,9 @@ SELECT shift_id, staff_id, dept_id, date_id, shift_date, shift_type, hours_worke
        absent_flag
 FROM w WHERE op = 'upsert'
 """
+
+DEPT_UNDERSTAFFING_CORRECTED_SQL = (
+    f"WITH corrected_shifts AS ({SHIFT_CORRECTIONS_MERGE_SQL}) SELECT * FROM ("
+    + DEPT_UNDERSTAFFING_SQL.replace("FROM shifts", "FROM corrected_shifts")
+    + ") ORDER BY avg_staffing_gap DESC NULLS LAST, dept_name"
+)

@@ -94,7 +94,7 @@ def load_curated(raw: Roster, target: str) -> DataFrame:
         reports.append(_store(name, _tag(df, PRIMARY_KEYS[name], []), target, [F.col(c) for c in df.columns]))
 
     dates = tables["dates"]
-    parsed = F.try_to_date(F.col("full_date"), F.lit(CALENDAR_FORMAT))
+    parsed = F.try_to_date(F.col("full_date"), CALENDAR_FORMAT)
     dates_tagged = _tag(dates, "date_id", [(parsed.isNull(), "bad_full_date")])
     dates_cols = [parsed.alias("full_date") if c == "full_date" else F.col(c) for c in dates.columns]
     reports.append(_store("dates", dates_tagged, target, dates_cols))
@@ -130,3 +130,41 @@ def read_curated(spark: SparkSession, target: str) -> Roster:
             df = df.select(*schemas[name].names)
         tables.append(df)
     return Roster(*tables, shifts_distinct=True)
+
+
+def _dimension_ok_sql(table: str, key: str, extra: str = "") -> str:
+    return (
+        f"{table}_d AS (SELECT DISTINCT * FROM {table}), "
+        f"{table}_ok AS (SELECT * FROM {table}_d WHERE {key} IS NOT NULL AND {key} IN "
+        f"(SELECT {key} FROM {table}_d GROUP BY {key} HAVING count(*) = 1){extra})"
+    )
+
+
+def _report_sql(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table})::BIGINT AS rows_read, "
+        f"(SELECT count(*) FROM {table}_ok)::BIGINT AS rows_loaded, "
+        f"((SELECT count(*) FROM {table}_d) - (SELECT count(*) FROM {table}_ok))::BIGINT AS rows_quarantined, "
+        f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM {table}_d))::BIGINT AS rows_duplicate"
+    )
+
+
+ROSTER_LOAD_SQL = (
+    "WITH "
+    + ", ".join(
+        [
+            _dimension_ok_sql("staff", "staff_id"),
+            _dimension_ok_sql("department", "dept_id"),
+            _dimension_ok_sql("role_benchmark", "role"),
+            _dimension_ok_sql("dates", "date_id", " AND try_strptime(full_date, '%d-%m-%Y') IS NOT NULL"),
+            _dimension_ok_sql(
+                "shifts",
+                "shift_id",
+                " AND staff_id IN (SELECT staff_id FROM staff_ok) AND dept_id IN (SELECT dept_id FROM department_ok)"
+                " AND date_id IN (SELECT date_id FROM dates_ok)",
+            ),
+        ]
+    )
+    + " "
+    + " UNION ALL ".join(_report_sql(t) for t in ROSTER_TABLES)
+)
