@@ -213,7 +213,7 @@ def dept_shift_counts(spark: SparkSession, roster_dir: str) -> DataFrame:
 
 
 def master(spark: SparkSession, roster_dir: str) -> DataFrame:
-    return enrich.enriched_master(_roster(spark, roster_dir))
+    return enrich.master(_roster(spark, roster_dir))
 
 
 # Ranked and previewed reports

@@ -2,11 +2,12 @@
 
 ``dept_summary`` puts the staffing gap, deficit, absenteeism, overtime cost and
 contract share of each department name side by side with its criticality.
-All four measures come from one deduplicated projection of the fact, which
-feeds two aggregates: one per department slot (present headcount, all rows,
-absences) and one per (person, department) (rows, overtime). Both collapse
-the fact to sizes bounded by the hospital's structure before any join, so the
-summary costs one scan and one large shuffle however many measures it has.
+All four measures come from one deduplicated projection of the fact, reduced
+in one grouping-sets aggregate to two grains: department slots (present
+headcount, all rows, absences) and people within departments (rows,
+overtime). Both grains are bounded by the hospital's structure and workforce,
+not by the number of assignments, so the summary costs one scan and one large
+shuffle however many measures it has.
 
 The comparisons that follow (criticality averages, correlations) run on the
 summary's few rows.
@@ -40,53 +41,58 @@ def dept_summary(r: Roster, round_gap: bool = True) -> DataFrame:
 
     A name missing from any of the four measures has no row. ``round_gap``
     rounds the mean gap to 1 place before it is compared or averaged.
+
+    The plan is linear: one deduplicated projection of the fact, one
+    grouping-sets aggregate that produces both grains (slot rows and
+    person-in-department rows), the staff and department lookups, and one
+    aggregate per department name whose conditional sums read each measure
+    from the grain it belongs to. The fact is scanned and shuffled once.
     """
-    base = r.distinct_shifts(
-        "staff_id", "dept_id", "shift_date", "shift_type", "overtime_hrs", "absent_flag"
-    )
-    dept = r.department.select("dept_id", "dept_name", "required_staff_per_shift")
+    base = r.distinct_shifts("staff_id", "dept_id", "shift_date", "shift_type", "overtime_hrs", "absent_flag")
     absent = F.coalesce(F.col("absent_flag"), F.lit(False))
     present = F.coalesce(~F.col("absent_flag"), F.lit(False))
-
-    # Per slot: present headcount, all rows and absences (absences need no staff match).
-    slots = (
-        base.groupBy("dept_id", "shift_date", "shift_type")
-        .agg(
-            F.count_if(present).alias("present_n"),
-            F.count(F.lit(1)).alias("rows_n"),
-            F.count_if(absent).alias("absent_n"),
-        )
-        .join(dept, "dept_id")
+    grains = base.groupingSets(
+        [["dept_id", "shift_date", "shift_type"], ["staff_id", "dept_id"]],
+        "dept_id",
+        "shift_date",
+        "shift_type",
+        "staff_id",
+    ).agg(
+        (F.grouping("staff_id") == 1).alias("is_slot"),
+        F.count_if(present).alias("present_n"),
+        F.count(F.lit(1)).alias("rows_n"),
+        F.count_if(absent).alias("absent_n"),
+        F.sum("overtime_hrs").alias("ot_sum"),
     )
-    gap = F.when(F.col("present_n") > 0, F.col("required_staff_per_shift") - F.col("present_n"))
-    gap_sum = F.sum(gap)
+    staff = r.staff.select("staff_id", "hourly_rate", "contract_type", F.lit(True).alias("known_staff"))
+    dept = r.department.select("dept_id", "dept_name", "required_staff_per_shift")
+    joined = grains.join(staff, "staff_id", "left").join(dept, "dept_id")
+
+    slot = F.col("is_slot")
     # A slot with nobody present is not observed: it adds no gap and no slot.
-    gap_n = F.count(gap)
+    observed = slot & (F.col("present_n") > 0)
+    gap = F.when(observed, F.col("required_staff_per_shift") - F.col("present_n"))
+    person = ~slot & F.col("known_staff").isNotNull()
+    flexible = F.col("contract_type").isin("Contract", "Part-Time")
+    rows_of_people = F.sum(F.when(person, F.col("rows_n")))
+    gap_sum, gap_n = F.sum(gap), F.count(gap)
     avg_gap = round_ratio(gap_sum, gap_n, 1) if round_gap else F.try_divide(gap_sum.cast("double"), gap_n)
-    by_slot = slots.groupBy("dept_name").agg(
-        F.count_if(F.col("present_n") > 0).alias("observed"),
+    by_name = joined.groupBy("dept_name").agg(
+        F.count_if(observed).alias("observed"),
+        F.count_if(person).alias("people"),
         avg_gap.alias("avg_staffing_gap"),
         gap_sum.alias("total_staffing_deficit"),
-        pct(F.sum("absent_n"), F.sum("rows_n"), 1).alias("absenteeism_rate_pct"),
+        pct(F.sum(F.when(slot, F.col("absent_n"))), F.sum(F.when(slot, F.col("rows_n"))), 1).alias(
+            "absenteeism_rate_pct"
+        ),
+        F.round(F.sum(F.when(person, F.col("ot_sum") * F.col("hourly_rate"))), 0)
+        .cast("long")
+        .alias("total_overtime_cost"),
+        pct(F.sum(F.when(person & flexible, F.col("rows_n")).otherwise(0)), rows_of_people, 1).alias("contract_pct"),
     )
-
-    # Per (person, department): rows and overtime, joined to the person's rate and contract.
-    per_person = (
-        base.groupBy("staff_id", "dept_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("overtime_hrs").alias("ot_sum"))
-        .join(r.staff.select("staff_id", "hourly_rate", "contract_type"), "staff_id")
-        .join(dept.select("dept_id", "dept_name"), "dept_id")
-    )
-    flexible = F.col("contract_type").isin("Contract", "Part-Time")
-    by_person = per_person.groupBy("dept_name").agg(
-        F.round(F.sum(F.col("ot_sum") * F.col("hourly_rate")), 0).cast("long").alias("total_overtime_cost"),
-        pct(F.sum(F.when(flexible, F.col("n")).otherwise(0)), F.sum("n"), 1).alias("contract_pct"),
-    )
-
     criticality = r.department.select("dept_name", "criticality").distinct()
     return (
-        by_slot.filter(F.col("observed") > 0)
-        .join(by_person, "dept_name")
+        by_name.filter((F.col("observed") > 0) & (F.col("people") > 0))
         .join(criticality, "dept_name")
         .select("dept_name", *SUMMARY_METRICS, "criticality")
         .orderBy(F.desc_nulls_last("avg_staffing_gap"), F.asc_nulls_last("dept_name"))
