@@ -136,16 +136,20 @@ def shift_workload(r: Roster) -> DataFrame:
 def benchmark_violations(r: Roster) -> DataFrame:
     """Assignments where the person saw strictly more patients than their role's safe limit.
 
-    The fact is joined to the person's limit before deduplicating, so only
-    the (few) breaching rows reach the deduplication shuffle.
+    No assignment at or below the smallest limit of any role can breach, so
+    that bound (a scalar subquery over the limits table) filters the fact in
+    the Parquet scan. The remaining rows are joined to the person's limit
+    before deduplicating, so only breaching rows reach the deduplication
+    shuffle.
     """
     limits = r.staff.select("staff_id", "staff_name", "role").join(
         r.role_benchmark.select("role", "max_patients_per_shift"), "role"
     )
+    lowest_limit = r.role_benchmark.agg(F.min("max_patients_per_shift")).scalar()
     over = F.col("patients_attended") > F.col("max_patients_per_shift")
     rows = (
         r.shifts.select("shift_id", "staff_id", "patients_attended")
-        .filter(F.col("patients_attended").isNotNull())
+        .filter(F.col("patients_attended") > lowest_limit)
         .join(limits, "staff_id")
         .filter(over)
         .select("shift_id", "staff_name", "role", "patients_attended", "max_patients_per_shift")

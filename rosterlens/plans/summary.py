@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.measures import pct, round_ratio, safe_corr, sql_round_ratio
 from rosterlens.model import Roster
 from rosterlens.operators.overtime import DEPT_OVERTIME_COST_SQL
-from rosterlens.operators.staffing import STAFFING_GAP_SQL, dept_understaffing
+from rosterlens.operators.staffing import STAFFING_GAP_SQL
 
 SUMMARY_METRICS = (
     "avg_staffing_gap",
@@ -172,32 +172,57 @@ def focus_dept_impact(r: Roster, departments: Sequence[str] | None = None) -> Da
     """For chosen departments: overtime cost, assignments, limit breaches and staffing deficit.
 
     ``departments`` defaults to every name with a High-criticality department.
-    Assignments are grouped per (person, department, patients) before the
-    staff and limit lookups, so breaches are counted without a row-level join.
+    One pass over the fact: after deduplication, a grouping-sets aggregate
+    yields department slots (for the deficit) and (person, department,
+    patients) rows (for cost, assignments and breaches), so breaches are
+    counted from per-person histograms rather than a row-level join.
     """
-    dept = r.department.select("dept_id", "dept_name", "criticality")
+    dept = r.department.select("dept_id", "dept_name", "criticality", "required_staff_per_shift")
     if departments is None:
         names = dept.filter(F.col("criticality") == "High").select("dept_name").distinct()
         dept = dept.join(names, "dept_name", "left_semi")
     else:
         dept = dept.filter(F.col("dept_name").isin(list(departments)))
-    per_person = (
-        r.distinct_shifts("staff_id", "dept_id", "overtime_hrs", "patients_attended")
-        .join(dept.select("dept_id", "dept_name"), "dept_id")
-        .groupBy("staff_id", "dept_name", "patients_attended")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("overtime_hrs").alias("ot_sum"))
-        .join(r.staff.select("staff_id", "role", "hourly_rate"), "staff_id", "left")
-        .join(r.role_benchmark.select("role", "max_patients_per_shift"), "role", "left")
+    base = r.distinct_shifts(
+        "staff_id", "dept_id", "shift_date", "shift_type", "overtime_hrs", "patients_attended", "absent_flag"
+    ).join(dept.select("dept_id"), "dept_id", "left_semi")
+    present = F.coalesce(~F.col("absent_flag"), F.lit(False))
+    grains = base.groupingSets(
+        [["dept_id", "shift_date", "shift_type"], ["staff_id", "dept_id", "patients_attended"]],
+        "dept_id",
+        "shift_date",
+        "shift_type",
+        "staff_id",
+        "patients_attended",
+    ).agg(
+        (F.grouping("staff_id") == 1).alias("is_slot"),
+        F.count_if(present).alias("present_n"),
+        F.count(F.lit(1)).alias("rows_n"),
+        F.sum("overtime_hrs").alias("ot_sum"),
+    )
+    limits = r.staff.select("staff_id", "role", "hourly_rate").join(
+        r.role_benchmark.select("role", "max_patients_per_shift"), "role", "left"
     )
-    over = F.col("patients_attended") > F.col("max_patients_per_shift")
-    impact = per_person.groupBy("dept_name").agg(
-        F.round(F.sum(F.col("ot_sum") * F.col("hourly_rate")), 0).cast("long").alias("total_overtime_cost"),
-        F.sum("n").alias("total_shifts_affected"),
-        F.coalesce(F.sum(F.when(over, F.col("n"))), F.lit(0)).cast("long").alias("benchmark_violations"),
+    joined = (
+        grains.join(limits, "staff_id", "left")
+        .join(dept.select("dept_id", "dept_name", "required_staff_per_shift"), "dept_id")
     )
-    deficit = dept_understaffing(r).select("dept_name", "total_staffing_deficit")
+    slot = F.col("is_slot")
+    observed = slot & (F.col("present_n") > 0)
+    gap = F.when(observed, F.col("required_staff_per_shift") - F.col("present_n"))
+    over = ~slot & (F.col("patients_attended") > F.col("max_patients_per_shift"))
     return (
-        impact.join(deficit, "dept_name")
+        joined.groupBy("dept_name")
+        .agg(
+            F.round(F.sum(F.when(~slot, F.col("ot_sum") * F.col("hourly_rate"))), 0)
+            .cast("long")
+            .alias("total_overtime_cost"),
+            F.coalesce(F.sum(F.when(~slot, F.col("rows_n"))), F.lit(0)).cast("long").alias("total_shifts_affected"),
+            F.coalesce(F.sum(F.when(over, F.col("rows_n"))), F.lit(0)).cast("long").alias("benchmark_violations"),
+            F.sum(gap).alias("total_staffing_deficit"),
+            F.count_if(observed).alias("observed"),
+        )
+        .filter(F.col("observed") > 0)
         .select(
             "dept_name", "total_overtime_cost", "total_shifts_affected", "benchmark_violations", "total_staffing_deficit"
         )
@@ -206,23 +231,33 @@ def focus_dept_impact(r: Roster, departments: Sequence[str] | None = None) -> Da
 
 
 def shift_gap_vs_overtime(r: Roster) -> DataFrame:
-    """Per shift type: mean slot gap (1 place) beside mean overtime per assignment (2 places)."""
+    """Per shift type: mean slot gap (1 place) beside mean overtime per assignment (2 places).
+
+    One pass: slots carry both their present headcount and the overtime of
+    all their rows, so overtime (absences included, no department needed) and
+    the gap (present rows of known departments) come from the same aggregate.
+    """
+    present = F.coalesce(~F.col("absent_flag"), F.lit(False))
     slots = (
-        r.distinct_shifts("dept_id", "shift_date", "shift_type", where=~F.col("absent_flag"))
+        r.distinct_shifts("dept_id", "shift_date", "shift_type", "overtime_hrs", "absent_flag")
         .groupBy("dept_id", "shift_date", "shift_type")
-        .agg(F.count(F.lit(1)).alias("present_n"))
-        .join(r.department.select("dept_id", "required_staff_per_shift"), "dept_id")
-    )
-    gap = F.col("required_staff_per_shift") - F.col("present_n")
-    gaps = slots.groupBy("shift_type").agg(round_ratio(F.sum(gap), F.count(gap), 1).alias("avg_staffing_gap"))
-    overtime = (
-        r.distinct_shifts("shift_type", "overtime_hrs")
-        .groupBy("shift_type")
-        .agg(round_ratio(F.sum("overtime_hrs"), F.count("overtime_hrs"), 2).alias("avg_overtime_per_shift"))
-        .withColumnRenamed("shift_type", "ot_shift_type")
+        .agg(
+            F.count_if(present).alias("present_n"),
+            F.sum("overtime_hrs").alias("ot_sum"),
+            F.count("overtime_hrs").alias("ot_n"),
+        )
+        .join(r.department.select("dept_id", "required_staff_per_shift", F.lit(True).alias("known")), "dept_id", "left")
     )
+    observed = F.col("known").isNotNull() & (F.col("present_n") > 0)
+    gap = F.when(observed, F.col("required_staff_per_shift") - F.col("present_n"))
     return (
-        gaps.join(overtime, gaps["shift_type"].eqNullSafe(overtime["ot_shift_type"]))
+        slots.groupBy("shift_type")
+        .agg(
+            round_ratio(F.sum(gap), F.count(gap), 1).alias("avg_staffing_gap"),
+            round_ratio(F.sum("ot_sum"), F.sum("ot_n"), 2).alias("avg_overtime_per_shift"),
+            F.count_if(observed).alias("observed"),
+        )
+        .filter(F.col("observed") > 0)
         .select("shift_type", "avg_staffing_gap", "avg_overtime_per_shift")
         .orderBy(F.asc_nulls_last("shift_type"))
     )
