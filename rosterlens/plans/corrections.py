@@ -50,10 +50,10 @@ def corrected_roster(r: Roster, corrections: DataFrame) -> Roster:
 
 
 def merge_corrections(r: Roster, corrections: DataFrame, target: str) -> DataFrame:
-    """Write the corrected assignment table to ``target`` and return it read back.
+    """Write the corrected assignment table to a new ``target`` and return it read back.
 
-    Re-delivered messages leave the result unchanged, and a rerun into the
-    same target replaces it whole.
+    Re-delivered messages leave the result unchanged; a rerun after a stop
+    writes the same table to a new target.
     """
     write_table(corrected_roster(r, corrections).shifts, target)
     return r.shifts.sparkSession.read.schema(r.shifts.schema).parquet(target)

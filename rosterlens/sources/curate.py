@@ -11,8 +11,9 @@ the fact is checked against exactly what was loaded.
 Output layout under the target folder: ``<table>/`` holds the curated rows
 (``dates.full_date`` as a date), ``quarantine/<table>/`` the set-aside rows
 with a ``rule`` column, and ``load_report/`` one row of counts per table.
-Every output is written in overwrite mode, so a rerun after a stop leaves
-the same tables and never doubles rows.
+Every output is written once into a new target folder; a rerun after a stop
+goes to a new target and produces the same tables, so rows are never doubled
+and nothing already stored is replaced.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Jobs that store tables (curated loads, merged corrections, record history,
 streaming state) write under the folder named by ``spark.checkpoint.dir``,
-which a cluster points at shared storage. Each run takes a fresh subfolder.
+which a cluster points at shared storage. Each run takes a fresh subfolder,
+and nothing already stored is replaced or removed.
 """
 
 from __future__ import annotations
@@ -20,15 +21,21 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_name() -> str:
+    """A name no earlier run has used."""
+    return uuid.uuid4().hex
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared work folder."""
-    return f"{shared_dir(spark)}/rosterlens/{name}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/rosterlens/{name}-{new_name()}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Store ``df`` as Parquet at ``path``, replacing what is there.
+    """Store ``df`` as Parquet at a new ``path``; an existing path is an error, never replaced.
 
-    Overwriting the whole target makes a rerun after a failure leave the same
-    table, never doubled rows.
+    Spark's output commit makes each write all-or-nothing for readers of a
+    finished table. A run that stops part way is rerun into a new folder, so
+    the rerun yields the same table and the abandoned folder is never read.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)

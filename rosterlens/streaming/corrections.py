@@ -1,13 +1,13 @@
 """Keep the assignment table current from a stream of correction messages.
 
 Each micro-batch reduces its messages to the winning one per shift (latest
-``recorded_at``, then larger ``correction_id``) and writes them to the
-winners log under a partition named by the batch id. Replaying a batch after
-a failure rewrites the same partition, and the stream's checkpoint records
-which input has been consumed, so a restart neither loses nor repeats a
-message. Because "winner" is a maximum, the winner over the whole log is the
-winner over all messages, whatever order they arrived in: a message recorded
-before the current winner but delivered later never replaces it.
+``recorded_at``, then larger ``correction_id``) and appends them to the
+winners log in a new folder. The stream's checkpoint records which input has
+been consumed, so a restart loses no message. Because "winner" is a maximum,
+the winner over the whole log is the winner over all messages, whatever
+order they arrived in: a message recorded before the current winner but
+delivered later never replaces it, and a batch replayed after a failure (or
+a partly written attempt) only repeats winners already counted.
 
 The current table is the stored assignments with the log's winners applied;
 ``materialize`` writes it as a new table once the stream has caught up.
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.model import SHIFT_CORRECTIONS_SCHEMA
 from rosterlens.plans.corrections import apply_corrections, winning_corrections
-from rosterlens.sources.storage import write_table
+from rosterlens.sources.storage import new_name, write_table
 
 
 def _winners_path(state_dir: str) -> str:
@@ -38,11 +38,11 @@ def start_corrections_stream(
     """
     spark = messages.sparkSession
     empty = spark.createDataFrame([], winning_corrections(spark.createDataFrame([], SHIFT_CORRECTIONS_SCHEMA)).schema)
-    # An empty partition keeps the log readable before the first batch lands.
-    empty.write.mode("overwrite").parquet(f"{_winners_path(state_dir)}/batch=-1")
+    # An empty part keeps the log readable before the first batch lands.
+    write_table(empty, f"{_winners_path(state_dir)}/part={new_name()}")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_table(winning_corrections(batch), f"{_winners_path(state_dir)}/batch={batch_id}")
+        write_table(winning_corrections(batch), f"{_winners_path(state_dir)}/part={batch_id:012d}-{new_name()}")
 
     writer = messages.writeStream.foreachBatch(record).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -51,12 +51,12 @@ def start_corrections_stream(
 
 def current_shifts(spark: SparkSession, shifts: DataFrame, state_dir: str) -> DataFrame:
     """Stored assignments (one row per shift_id) with every recorded winner applied."""
-    log = spark.read.parquet(_winners_path(state_dir)).drop("batch")
+    log = spark.read.parquet(_winners_path(state_dir)).drop("part")
     return apply_corrections(shifts, log)
 
 
 def materialize(spark: SparkSession, shifts: DataFrame, state_dir: str, version: str) -> DataFrame:
-    """Write the current assignment table as ``<state_dir>/shifts/<version>`` and return it read back."""
+    """Write the current assignment table as a new ``<state_dir>/shifts/<version>`` and return it read back."""
     target = f"{state_dir}/shifts/{version}"
     current = current_shifts(spark, shifts, state_dir)
     write_table(current, target)

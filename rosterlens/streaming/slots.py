@@ -3,10 +3,13 @@
 Re-sent copies are dropped by a streaming deduplication on ``shift_id``
 (its state holds the ids seen so far; use the RocksDB state store provider
 when that set is large). Present rows are joined to the fixed department
-table and counted per slot. The slot grid does not grow with the stream, so
-each micro-batch rewrites the whole slot table (complete output mode), which
-makes a replayed batch harmless; the checkpoint makes a restart resume
-without losing or double counting rows.
+table and counted per slot in a streaming aggregate whose state is one row
+per slot. In update mode each micro-batch emits only the slots it changed,
+with their new headcount; they are appended to the slot log in a new folder
+tagged with the batch id. The current table keeps, for each slot, the row
+of the latest batch. The checkpoint makes a restart resume without losing
+or double counting rows, and a replayed batch only repeats rows it already
+wrote.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.model import SHIFTS_SCHEMA
-from rosterlens.sources.storage import write_table
+from rosterlens.sources.storage import new_name, write_table
 
 SLOT_COLUMNS = ("dept_id", "dept_name", "shift_date", "shift_type", "required_staff_per_shift")
 
@@ -32,6 +35,10 @@ def slot_counts(assignments: DataFrame, department: DataFrame) -> DataFrame:
     return present.join(dept, "dept_id").groupBy(*SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("actual_staff"))
 
 
+def _log_path(state_dir: str) -> str:
+    return f"{state_dir}/slot_log"
+
+
 def start_slot_stream(
     assignments: DataFrame,
     department: DataFrame,
@@ -39,14 +46,23 @@ def start_slot_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining ``<state_dir>/slots`` from a streaming DataFrame of assignments."""
+    """Start maintaining the slot log under ``state_dir`` from a streaming DataFrame of assignments."""
+    spark = assignments.sparkSession
+    empty = spark.createDataFrame([], slot_counts(assignments, department).schema).withColumn(
+        "batch_id", F.lit(-1).cast("long")
+    )
+    # An empty part keeps the log readable before the first batch lands.
+    write_table(empty, f"{_log_path(state_dir)}/part={new_name()}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{state_dir}/slots")
+        write_table(
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+            f"{_log_path(state_dir)}/part={batch_id:012d}-{new_name()}",
+        )
 
     writer = (
         slot_counts(assignments, department)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
@@ -55,8 +71,13 @@ def start_slot_stream(
 
 
 def read_slots(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The slot table as last published by the stream."""
-    return spark.read.parquet(f"{state_dir}/slots").select(*SLOT_COLUMNS, "actual_staff")
+    """The current slot table: per slot, the headcount written by the latest batch."""
+    log = spark.read.parquet(_log_path(state_dir)).drop("part")
+    return (
+        log.groupBy(*SLOT_COLUMNS)
+        .agg(F.max_by("actual_staff", "batch_id").alias("actual_staff"))
+        .select(*SLOT_COLUMNS, "actual_staff")
+    )
 
 
 def read_assignment_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:

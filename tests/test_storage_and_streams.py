@@ -30,10 +30,12 @@ def test_corrections_merge_matches_reference_and_is_idempotent(spark, odd):
     target = f"{_scratch()}/shifts"
     merged = corrections.merge_corrections(r, messages, target)
     assert_same_rows(merged, odd, corrections.SHIFT_CORRECTIONS_MERGE_SQL)
-    first = sorted_rows(spark_rows(merged))
-    # Re-delivered messages in another order change nothing; a rerun into the same target is the same table.
-    again = corrections.merge_corrections(r, messages.unionByName(messages).orderBy(F.rand(7)), target)
-    assert sorted_rows(spark_rows(again)) == first
+    # Re-delivered messages in another order change nothing; a rerun gives the same table.
+    again = corrections.merge_corrections(r, messages.unionByName(messages).orderBy(F.rand(7)), f"{_scratch()}/shifts")
+    _same(merged, again)
+    # A stored table is never replaced.
+    with pytest.raises(Exception):
+        corrections.merge_corrections(r, messages, target)
 
 
 def test_corrected_understaffing_matches_reference(spark, odd):
@@ -120,10 +122,10 @@ def test_curated_load_counts_rerun_and_reads_back(spark, odd):
     assert_same_rows(report, odd, curate.ROSTER_LOAD_SQL)
     for row in report.collect():
         assert row.rows_read == row.rows_loaded + row.rows_quarantined + row.rows_duplicate
-    first = {t: sorted_rows(spark_rows(spark.read.parquet(f"{target}/{t}"))) for t in ("shifts", "dates")}
-    curate.load_curated(r, target)
-    for t, rows in first.items():
-        assert sorted_rows(spark_rows(spark.read.parquet(f"{target}/{t}"))) == rows
+    rerun = f"{_scratch()}/curated"
+    curate.load_curated(r, rerun)
+    for t in ("shifts", "dates", "staff"):
+        _same(spark.read.parquet(f"{target}/{t}"), spark.read.parquet(f"{rerun}/{t}"))
     curated = curate.read_curated(spark, target)
     assert curated.shifts_distinct
     # Curated input skips deduplication and gives the same report as raw input restricted to loaded rows.
