@@ -65,44 +65,50 @@ def _master_dimension_nulls(r: Roster) -> DataFrame:
 
     A dimension column of an assignment is NULL when its key finds no row or
     the matched row holds NULL, so the count is a sum, over the fact's key
-    values, of rows per key. The fact is collapsed to rows per key first.
+    values, of rows per key. One grouping-sets aggregate counts the fact's
+    rows per staff, department and date key in a single scan; each grain then
+    meets only its own dimension.
     """
-    per_staff = r.shifts.groupBy("staff_id").agg(F.count(F.lit(1)).alias("n"))
-    staff_side = per_staff.join(r.staff, "staff_id", "left").join(r.role_benchmark, "role", "left")
-    staff_cols = [c for c in r.staff.columns if c != "staff_id"] + [
-        c for c in r.role_benchmark.columns if c != "role"
+    per_key = r.shifts.groupingSets([["staff_id"], ["dept_id"], ["date_id"]], "staff_id", "dept_id", "date_id").agg(
+        F.grouping_id("staff_id", "dept_id", "date_id").alias("gid"), F.count(F.lit(1)).alias("n")
+    )
+    staff_cols = [c for c in r.staff.columns if c != "staff_id"]
+    bench_cols = [c for c in r.role_benchmark.columns if c != "role"]
+    dept_cols = [c for c in r.department.columns if c != "dept_id"]
+    date_cols = [c for c in r.dates.columns if c != "date_id"]
+    joined = (
+        per_key.join(r.staff, "staff_id", "left")
+        .join(r.role_benchmark, "role", "left")
+        .join(r.department, "dept_id", "left")
+        .join(r.dates, "date_id", "left")
+    )
+    # grouping_id bits follow (staff_id, dept_id, date_id), set for keys aggregated away.
+    grain_of = {"staff": 0b011, "dept": 0b101, "date": 0b110}
+    cols = [(c, "staff") for c in staff_cols + bench_cols] + [(c, "dept") for c in dept_cols] + [
+        (c, "date") for c in date_cols
     ]
-    per_dept = r.shifts.groupBy("dept_id").agg(F.count(F.lit(1)).alias("n")).join(r.department, "dept_id", "left")
-    per_date = r.shifts.groupBy("date_id").agg(F.count(F.lit(1)).alias("n")).join(r.dates, "date_id", "left")
-
-    def sums(df: DataFrame, cols: list[str]) -> DataFrame:
-        agg = df.agg(
-            *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("n"))), F.lit(0)).cast("long").alias(c) for c in cols]
-        )
-        return _rows_from_one(
-            agg,
-            [
-                F.struct(
-                    F.lit("master").alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("null_count")
-                )
-                for c in cols
-            ],
-        )
-
-    return _union_all(
-        [
-            sums(staff_side, staff_cols),
-            sums(per_dept, [c for c in r.department.columns if c != "dept_id"]),
-            sums(per_date, [c for c in r.dates.columns if c != "date_id"]),
+    agg = joined.agg(
+        *[
+            F.coalesce(F.sum(F.when((F.col("gid") == grain_of[g]) & F.col(c).isNull(), F.col("n"))), F.lit(0))
+            .cast("long")
+            .alias(c)
+            for c, g in cols
         ]
     )
+    return _rows_from_one(
+        agg,
+        [
+            F.struct(F.lit("master").alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("null_count"))
+            for c, _ in cols
+        ],
+    )
 
 
 def null_counts(r: Roster) -> DataFrame:
     """NULLs per column of each roster table and of the joined view ``master``."""
-    base = [_null_counts_of(name, df) for name, df in r.tables().items()]
-    fact_in_master = _null_counts_of("shifts", r.shifts).withColumn("table_name", F.lit("master"))
-    return _union_all(base + [fact_in_master, _master_dimension_nulls(r)])
+    per_table = {name: _null_counts_of(name, df) for name, df in r.tables().items()}
+    fact_in_master = per_table["shifts"].withColumn("table_name", F.lit("master"))
+    return _union_all(list(per_table.values()) + [fact_in_master, _master_dimension_nulls(r)])
 
 
 def duplicate_row_count(r: Roster) -> DataFrame:
