@@ -136,7 +136,7 @@ def dept_overtime_cost(r: Roster) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). Hours are scaled to integer tenths for exact rounding.
+# Equivalent SQL (DuckDB). Hours are scaled to integer tenths for exact rounding.
 
 STAFF_OVERTIME_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM shifts),

@@ -128,7 +128,7 @@ def slot_coverage(r: Roster, shifts_per_day: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables. Ratios are rounded
+# Equivalent SQL (DuckDB) over views named after the tables. Ratios are rounded
 # half away from zero in integer arithmetic: sign(n) * ((2|n|p + d) // 2d) / p.
 
 PRESENT_SHIFTS_SQL = """

@@ -109,7 +109,7 @@ def duck_rows(root: str, sql: str):
 
 
 def assert_same_rows(df, root: str, sql: str, ordered: bool = False):
-    """The Spark result equals the DuckDB reference as a multiset (or a list)."""
+    """The Spark result equals the DuckDB result as a multiset (or a list)."""
     got = spark_rows(df)
     want = duck_rows(root, sql)
     if not ordered:

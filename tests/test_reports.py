@@ -1,4 +1,4 @@
-"""Every report with reference SQL, compared with DuckDB over the tables with NULLs, copies and odd keys."""
+"""Every report with equivalent SQL, compared with DuckDB over the tables with NULLs, copies and odd keys."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from rosterlens.operators import absenteeism, contracts, overtime, quality, rank
 from rosterlens.plans import summary
 
 CASES = [
-    # (job, reference SQL, compare in order)
+    # (job, equivalent SQL, compare in order)
     (jobs.dept_absenteeism, absenteeism.DEPT_ABSENTEEISM_SQL, True),
     (jobs.weekday_absenteeism, absenteeism.WEEKDAY_ABSENTEEISM_SQL, True),
     (jobs.role_absenteeism, absenteeism.ROLE_ABSENTEEISM_SQL, True),
@@ -61,5 +61,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, odd, job, sql, ordered):
+def test_report_matches_sql(spark, odd, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)

@@ -1,4 +1,4 @@
-"""Slots, staffing gaps and understaffing against the DuckDB reference SQL."""
+"""Slots, staffing gaps and understaffing against the DuckDB equivalent SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from rosterlens.operators import staffing
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dept_understaffing_matches_reference(spark, which, request):
+def test_dept_understaffing_matches_sql(spark, which, request):
     root = request.getfixturevalue(which)
     df = staffing.dept_understaffing(roster(spark, root))
     assert df.columns == [
@@ -32,7 +32,7 @@ def test_dept_understaffing_matches_reference(spark, which, request):
         (staffing.slot_coverage, staffing.SLOT_COVERAGE_SQL),
     ],
 )
-def test_slot_reports_match_reference(spark, odd, fn, sql):
+def test_slot_reports_match_sql(spark, odd, fn, sql):
     assert_same_rows(fn(roster(spark, odd)), odd, sql)
 
 

@@ -24,7 +24,7 @@ def _same(a, b):
     assert sorted_rows(spark_rows(a)) == sorted_rows(spark_rows(b))
 
 
-def test_corrections_merge_matches_reference_and_is_idempotent(spark, odd):
+def test_corrections_merge_matches_sql_and_is_idempotent(spark, odd):
     r = Roster.load(spark, odd)
     messages = read_table(spark, odd, "shift_corrections")
     target = f"{_scratch()}/shifts"
@@ -38,7 +38,7 @@ def test_corrections_merge_matches_reference_and_is_idempotent(spark, odd):
         corrections.merge_corrections(r, messages, target)
 
 
-def test_corrected_understaffing_matches_reference(spark, odd):
+def test_corrected_understaffing_matches_sql(spark, odd):
     r = Roster.load(spark, odd)
     df = staffing.dept_understaffing(corrections.corrected_roster(r, read_table(spark, odd, "shift_corrections")))
     assert_same_rows(df, odd, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL, ordered=True)
@@ -109,7 +109,7 @@ def test_staff_upsert_and_history(spark, odd):
     _same(current, upserted)
 
 
-def test_effective_rate_cost_matches_reference(spark, odd):
+def test_effective_rate_cost_matches_sql(spark, odd):
     r = Roster.load(spark, odd)
     df = staff_versions.dept_overtime_cost_effective_rate(r, read_table(spark, odd, "staff_updates"))
     assert_same_rows(df, odd, staff_versions.DEPT_OVERTIME_COST_EFFECTIVE_RATE_SQL, ordered=True)
