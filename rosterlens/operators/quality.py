@@ -229,16 +229,20 @@ def dept_shift_counts(r: Roster) -> DataFrame:
     )
 
 
-def describe_all(df: DataFrame) -> DataFrame:
+def describe_all(df: DataFrame, exact_quartiles: bool = True, accuracy: int = 100_000) -> DataFrame:
     """Profile every column of a table, one row per column.
 
     Integer and decimal columns: non-NULL count, mean, sample standard
     deviation, min, max and quartiles interpolated linearly at p x (count-1).
     Other columns: count, number of distinct values, the most frequent value
-    as text (smallest on a tie) and its frequency. Quartiles use the exact
-    ``percentile`` aggregate, whose state holds each distinct value of the
-    column once; roster measures have small value domains (hours, patients,
-    rates), and ``describe_all`` is meant for such measures, not for keys.
+    as text (smallest on a tie) and its frequency.
+
+    Exact quartiles use the ``percentile`` aggregate, whose state holds each
+    distinct value of a column once; roster measures have small value
+    domains (hours, patients, rates, years). For numeric columns with large
+    domains pass ``exact_quartiles=False``: ``percentile_approx`` keeps a
+    bounded sketch per task (relative rank error about 1/``accuracy``) and
+    returns observed values rather than interpolating.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
     other = [f.name for f in df.schema.fields if f.name not in numeric]
@@ -254,7 +258,11 @@ def describe_all(df: DataFrame) -> DataFrame:
                 F.stddev_samp(x).alias(f"s{i}"),
                 F.min(x).alias(f"lo{i}"),
                 F.max(x).alias(f"hi{i}"),
-                F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
+                (
+                    F.percentile(x, [0.25, 0.5, 0.75])
+                    if exact_quartiles
+                    else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+                ).alias(f"q{i}"),
             ]
         one = df.agg(*aggs)
         frames.append(
