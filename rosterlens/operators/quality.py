@@ -195,14 +195,15 @@ def constraint_violations(r: Roster) -> DataFrame:
     return _union_all(frames)
 
 
-def orphan_shifts(r: Roster) -> DataFrame:
+def orphan_shifts(r: Roster, keys: tuple[str, ...] = ("staff_id", "dept_id", "date_id")) -> DataFrame:
     """Assignments whose staff, department or date reference is NULL or matches no row.
 
-    Distinct key values of the fact are checked against the dimension first;
-    only assignments carrying a missing value (or NULL) are then selected, so
-    the fact is never shuffled against a large dimension.
+    ``keys`` picks the references to check. Distinct key values of the fact
+    are checked against the dimension first; only assignments carrying a
+    missing value (or NULL) are then selected, so the fact is never shuffled
+    against a large dimension.
     """
-    refs = [(c, dst, dst_col) for src, c, dst, dst_col in FOREIGN_KEYS if src == "shifts"]
+    refs = [(c, dst, dst_col) for src, c, dst, dst_col in FOREIGN_KEYS if src == "shifts" and c in keys]
     tables = r.tables()
     frames = []
     for col, dst, dst_col in refs:

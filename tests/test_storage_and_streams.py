@@ -192,3 +192,31 @@ def test_calendar_parse_rejects_malformed_text(spark, bad):
     df = spark.createDataFrame([(bad,)], T.StructType([T.StructField("full_date", T.StringType())]))
     with pytest.raises((PySparkException, Exception)):
         enrich.parse_calendar_dates(df).collect()
+
+
+def test_typed_csv_scan_of_exported_text(spark):
+    """Day-first calendar dates, both boolean spellings and CRLF line endings, as exports write them.
+
+    The rows are made up for the test.
+    """
+    folder = _scratch()
+    files = {
+        "shifts": "shift_id,staff_id,dept_id,date_id,shift_date,shift_type,hours_worked,overtime_hrs,"
+        "patients_attended,absent_flag\nR1,E1,U1,DT20250303,2025-03-03,Morning,9.0,1.0,10,False\n"
+        "R2,E2,U1,DT20250303,2025-03-03,Morning,0.0,0.0,0,True\n",
+        "staff": "staff_id,staff_name,role,experience_yrs,contract_type,hourly_rate\nE1, Ada ,Nurse,5,Full-Time,200\n",
+        "department": "dept_id,dept_name,required_staff_per_shift,criticality\nU1,Alpha,2,High\n",
+        "dates": "date_id,full_date,day_of_week,month,quarter,year,is_weekend\r\n"
+        "DT20250303,03-03-2025,Monday,3,1,2025,FALSE\r\nDT20250308,08-03-2025,Saturday,3,1,2025,TRUE\r\n",
+        "role_benchmark": "role,max_patients_per_shift,standard_shift_hrs,overtime_threshold_hrs\nNurse,10,8,16\n",
+    }
+    for name, body in files.items():
+        with open(f"{folder}/{name}.csv", "w", newline="") as handle:
+            handle.write(body)
+    r = text.csv_scan_typed(spark, folder)
+    flags = sorted(row.absent_flag for row in r.shifts.collect())
+    assert flags == [False, True]
+    cal = enrich.parse_calendar_dates(r.dates).orderBy("date_id").collect()
+    assert [(row.full_date.isoformat(), row.is_weekend) for row in cal] == [("2025-03-03", False), ("2025-03-08", True)]
+    assert r.staff.first().staff_name == " Ada "
+    assert staffing.dept_understaffing(r).first().total_shift_instances == 1
