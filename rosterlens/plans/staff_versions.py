@@ -74,23 +74,40 @@ def rate_in_force(versions: DataFrame, facts: DataFrame) -> DataFrame:
     A dated version applies from its start until the next one; the stored row
     applies before the first update and to rows with no date. Rows whose
     person has no version in force drop.
+
+    This is an as-of lookup, not a join: a person's versions and rows are
+    ordered together by date (the stored row first, then on each day the
+    version starting that day before the rows it prices), and every row
+    carries forward the latest version before it. No row meets more than one
+    version, and a person's window holds their versions plus their rows,
+    both bounded by the calendar when ``facts`` is one row per person and day.
     """
     v = versions.select(
-        "staff_id", F.col("valid_from").alias("vf"), F.col("valid_to").alias("vt"), "hourly_rate"
+        "staff_id",
+        F.col("valid_from").alias("shift_date"),
+        F.lit(0).alias("_side"),
+        F.struct("hourly_rate").alias("_version"),
     )
-    d = F.col("shift_date")
-    before_next = F.col("vt").isNull() | (d < F.col("vt"))
-    in_force = (F.col("vf").isNull() & (d.isNull() | before_next)) | (
-        F.col("vf").isNotNull() & (d >= F.col("vf")) & before_next
+    rows = facts.withColumn("_side", F.lit(1))
+    w = (
+        Window.partitionBy("staff_id")
+        .orderBy(F.asc_nulls_first("shift_date"), "_side")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        v.unionByName(rows, allowMissingColumns=True)
+        .withColumn("_in_force", F.last("_version", ignorenulls=True).over(w))
+        .filter((F.col("_side") == 1) & F.col("_in_force").isNotNull())
+        .select(*facts.columns, F.col("_in_force.hourly_rate").alias("hourly_rate"))
     )
-    return facts.join(v, "staff_id").filter(in_force).drop("vf", "vt")
 
 
 def dept_overtime_cost_effective_rate(r: Roster, updates: DataFrame) -> DataFrame:
     """Department overtime cost with each assignment priced at the rate in force on its date.
 
     The fact is collapsed to (person, department, date) before the dated
-    lookup, so a person's rows meet only their own few versions.
+    lookup, so a person's lookup window holds at most one row per department
+    and day plus their versions, however many assignments they work.
     """
     per_day = (
         r.distinct_shifts("staff_id", "dept_id", "shift_date", "overtime_hrs")
