@@ -48,6 +48,14 @@ def shift_understaffing(spark: SparkSession, roster_dir: str) -> DataFrame:
     return staffing.shift_understaffing(_roster(spark, roster_dir))
 
 
+def dept_monthly_understaffing(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return staffing.dept_monthly_understaffing(_roster(spark, roster_dir))
+
+
+def weekend_understaffing(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return staffing.weekend_understaffing(_roster(spark, roster_dir))
+
+
 def slot_coverage(spark: SparkSession, roster_dir: str) -> DataFrame:
     return staffing.slot_coverage(_roster(spark, roster_dir))
 

@@ -102,6 +102,38 @@ def shift_understaffing(r: Roster) -> DataFrame:
     )
 
 
+def dept_monthly_understaffing(r: Roster) -> DataFrame:
+    """Understaffing per department and calendar month, in date order within each department.
+
+    Tells a shortfall that persists all year from a seasonal one. The month
+    is that of the slot's ``shift_date``; the measures are those of
+    ``dept_understaffing``. Slots with no date form their own month (NULL).
+    """
+    return (
+        staffing_gap(r)
+        .groupBy("dept_name", F.year("shift_date").alias("year"), F.month("shift_date").alias("month"))
+        .agg(*_gap_measures())
+        .withColumn("understaffed_pct", pct("understaffed_instances", "total_shift_instances"))
+        .orderBy(F.asc_nulls_last("dept_name"), F.asc_nulls_last("year"), F.asc_nulls_last("month"))
+    )
+
+
+def weekend_understaffing(r: Roster) -> DataFrame:
+    """Understaffing on weekend slots (Saturday, Sunday) beside weekday slots.
+
+    The day comes from the slot's ``shift_date``; weekdays first, slots with
+    no date last (``is_weekend`` NULL).
+    """
+    weekend = F.dayofweek("shift_date").isin(1, 7)
+    return (
+        staffing_gap(r)
+        .groupBy(weekend.alias("is_weekend"))
+        .agg(*_gap_measures())
+        .withColumn("understaffed_pct", pct("understaffed_instances", "total_shift_instances"))
+        .orderBy(F.asc_nulls_last("is_weekend"))
+    )
+
+
 def slot_coverage(r: Roster, shifts_per_day: int = 3) -> DataFrame:
     """Possible slots (departments x calendar days x shifts per day) beside observed ones.
 
@@ -187,3 +219,37 @@ SELECT ((SELECT count(*) FROM department) * (SELECT count(*) FROM dates) * 3)::B
           WHERE s.absent_flag = false AND s.dept_id IN (SELECT dept_id FROM department)))::BIGINT
          AS observed_slots
 """
+
+DEPT_MONTHLY_UNDERSTAFFING_SQL = f"""
+WITH g AS ({STAFFING_GAP_SQL}),
+t AS (
+  SELECT dept_name, year(shift_date) AS yr, month(shift_date) AS mo,
+         count(*) AS n, sum(understaffed) AS u, sum(staffing_gap) AS s, count(staffing_gap) AS c
+  FROM g GROUP BY dept_name, yr, mo)
+SELECT dept_name,
+       yr::INTEGER AS year,
+       mo::INTEGER AS month,
+       n::BIGINT AS total_shift_instances,
+       u::BIGINT AS understaffed_instances,
+       CASE WHEN c > 0 THEN sign(s) * ((2 * abs(s) * 10 + c) // (2 * c)) / 10.0 END AS avg_staffing_gap,
+       s::BIGINT AS total_staffing_deficit,
+       ((2 * u * 1000 + n) // (2 * n)) / 10.0 AS understaffed_pct
+FROM t
+ORDER BY dept_name NULLS LAST, year NULLS LAST, month NULLS LAST
+"""
+
+WEEKEND_UNDERSTAFFING_SQL = f"""
+WITH g AS ({STAFFING_GAP_SQL}),
+t AS (
+  SELECT isodow(shift_date) IN (6, 7) AS is_weekend,
+         count(*) AS n, sum(understaffed) AS u, sum(staffing_gap) AS s, count(staffing_gap) AS c
+  FROM g GROUP BY is_weekend)
+SELECT is_weekend,
+       n::BIGINT AS total_shift_instances,
+       u::BIGINT AS understaffed_instances,
+       CASE WHEN c > 0 THEN sign(s) * ((2 * abs(s) * 10 + c) // (2 * c)) / 10.0 END AS avg_staffing_gap,
+       s::BIGINT AS total_staffing_deficit,
+       ((2 * u * 1000 + n) // (2 * n)) / 10.0 AS understaffed_pct
+FROM t
+ORDER BY is_weekend NULLS LAST
+"""

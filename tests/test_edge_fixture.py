@@ -100,6 +100,22 @@ def test_understaffing_signed_and_sparse(r):
     )
 
 
+
+def test_weekend_slots_come_from_the_slot_date(r):
+    got = [
+        (row.is_weekend, row.total_shift_instances, row.understaffed_instances, row.avg_staffing_gap, row.total_staffing_deficit)
+        for row in staffing.weekend_understaffing(r).collect()
+    ]
+    assert got == [(False, 3, 1, 0.0, 0), (True, 1, 0, 0.0, 0)]
+
+
+def test_monthly_understaffing_keeps_departments_apart(r):
+    got = [
+        (row.dept_name, row.year, row.month, row.total_shift_instances, row.avg_staffing_gap)
+        for row in staffing.dept_monthly_understaffing(r).collect()
+    ]
+    assert got == [("Alpha", 2025, 3, 2, 0.5), ("Beta", 2025, 3, 2, -0.5)]
+
 def test_absenteeism(r):
     got = {k: v.absenteeism_rate_pct for k, v in _by(absenteeism.dept_absenteeism(r), "dept_name").items()}
     assert got == {"Gamma": 100.0, "Alpha": 25.0, "Beta": 0.0}

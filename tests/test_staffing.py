@@ -52,3 +52,36 @@ def test_slot_aggregate_is_independent_of_partitioning(spark, odd):
     assert sorted_rows(spark_rows(staffing.staffing_actual(r))) == sorted_rows(
         spark_rows(staffing.staffing_actual(again))
     )
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize(
+    "fn,sql,key",
+    [
+        (staffing.dept_monthly_understaffing, staffing.DEPT_MONTHLY_UNDERSTAFFING_SQL, ["dept_name", "year", "month"]),
+        (staffing.weekend_understaffing, staffing.WEEKEND_UNDERSTAFFING_SQL, ["is_weekend"]),
+    ],
+)
+def test_calendar_understaffing_matches_sql(spark, which, request, fn, sql, key):
+    root = request.getfixturevalue(which)
+    df = fn(roster(spark, root))
+    assert df.columns == key + [
+        "total_shift_instances",
+        "understaffed_instances",
+        "avg_staffing_gap",
+        "total_staffing_deficit",
+        "understaffed_pct",
+    ]
+    assert_same_rows(df, root, sql, ordered=True)
+
+
+def test_calendar_splits_add_up_to_department_totals(spark, odd):
+    r = roster(spark, odd)
+    by_dept = {row.dept_name: row for row in staffing.dept_understaffing(r).collect()}
+    summed: dict = {}
+    for row in staffing.dept_monthly_understaffing(r).collect():
+        slots, deficit = summed.get(row.dept_name, (0, 0))
+        summed[row.dept_name] = (slots + row.total_shift_instances, deficit + (row.total_staffing_deficit or 0))
+    assert summed == {k: (v.total_shift_instances, v.total_staffing_deficit or 0) for k, v in by_dept.items()}
+    weekend = staffing.weekend_understaffing(r).collect()
+    assert sum(row.total_shift_instances for row in weekend) == sum(v.total_shift_instances for v in by_dept.values())
