@@ -118,6 +118,10 @@ def dept_overtime_cost(spark: SparkSession, roster_dir: str) -> DataFrame:
     return overtime.dept_overtime_cost(_roster(spark, roster_dir))
 
 
+def dept_monthly_overtime_cost(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return overtime.dept_monthly_overtime_cost(_roster(spark, roster_dir))
+
+
 # Workload
 
 

@@ -136,6 +136,31 @@ def dept_overtime_cost(r: Roster) -> DataFrame:
     )
 
 
+
+def dept_monthly_overtime_cost(r: Roster) -> DataFrame:
+    """Per department name and calendar month of the assignment date: overtime cost and hours.
+
+    The monthly view of ``dept_overtime_cost``: cost is rounded to a whole
+    number after summing, rows are in date order within each department, and
+    assignments with no date form their own month (NULL). Each person's
+    overtime is summed per department and month before the rate is attached.
+    """
+    per_month = (
+        r.distinct_shifts("staff_id", "dept_id", "shift_date", "overtime_hrs")
+        .groupBy("staff_id", "dept_id", F.year("shift_date").alias("year"), F.month("shift_date").alias("month"))
+        .agg(F.sum("overtime_hrs").alias("ot_sum"))
+    )
+    return (
+        per_month.join(r.staff.select("staff_id", "hourly_rate"), "staff_id")
+        .join(r.department.select("dept_id", "dept_name"), "dept_id")
+        .groupBy("dept_name", "year", "month")
+        .agg(
+            F.round(F.sum(F.col("ot_sum") * F.col("hourly_rate")), 0).cast("long").alias("total_overtime_cost"),
+            F.sum("ot_sum").cast(HOURS).alias("total_overtime_hrs"),
+        )
+        .orderBy(F.asc_nulls_last("dept_name"), F.asc_nulls_last("year"), F.asc_nulls_last("month"))
+    )
+
 # Equivalent SQL (DuckDB). Hours are scaled to integer tenths for exact rounding.
 
 STAFF_OVERTIME_SQL = f"""
@@ -204,3 +229,13 @@ FROM s JOIN staff st ON s.staff_id = st.staff_id JOIN department d ON s.dept_id
 GROUP BY d.dept_name
 ORDER BY total_overtime_cost DESC NULLS LAST, d.dept_name
 """
+
+DEPT_MONTHLY_OVERTIME_COST_SQL = """
+WITH s AS (SELECT DISTINCT * FROM shifts)
+SELECT d.dept_name, year(s.shift_date)::INTEGER AS year, month(s.shift_date)::INTEGER AS month,
+       round(sum(s.overtime_hrs * st.hourly_rate), 0)::BIGINT AS total_overtime_cost,
+       sum(s.overtime_hrs)::DECIMAL(15,1) AS total_overtime_hrs
+FROM s JOIN staff st ON s.staff_id = st.staff_id JOIN department d ON s.dept_id = d.dept_id
+GROUP BY 1, 2, 3
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST
+"""

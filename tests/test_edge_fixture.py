@@ -151,6 +151,14 @@ def test_overtime_cost_rounds_once_after_summing(r):
     assert got["Gamma"].total_overtime_cost == 0
 
 
+
+def test_monthly_overtime_cost_matches_the_single_month_total(r):
+    got = [
+        (row.dept_name, row.year, row.month, row.total_overtime_cost, float(row.total_overtime_hrs))
+        for row in overtime.dept_monthly_overtime_cost(r).collect()
+    ]
+    assert got == [("Alpha", 2025, 3, 1200, 5.0), ("Beta", 2025, 3, 453, 0.5), ("Gamma", 2025, 3, 0, 0.0)]
+
 def test_absence_tie_goes_to_smaller_id(r):
     row = absenteeism.highest_absence_staff(r).collect()[0]
     assert (row.staff_name, row.absent_count) == ("Ada", 1)

@@ -24,6 +24,7 @@ CASES = [
     (jobs.role_overtime_staff_weighted, overtime.ROLE_OVERTIME_STAFF_WEIGHTED_SQL, False),
     (jobs.shift_overtime, overtime.SHIFT_OVERTIME_SQL, True),
     (jobs.dept_overtime_cost, overtime.DEPT_OVERTIME_COST_SQL, True),
+    (jobs.dept_monthly_overtime_cost, overtime.DEPT_MONTHLY_OVERTIME_COST_SQL, True),
     (jobs.staff_workload, workload.STAFF_WORKLOAD_SQL, False),
     (jobs.top_staff_by_workload, workload.TOP_STAFF_BY_WORKLOAD_SQL, True),
     (jobs.highest_workload_staff, workload.HIGHEST_WORKLOAD_STAFF_SQL, True),
@@ -63,3 +64,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, odd, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_monthly_overtime_hours_add_up_to_department_totals(spark, odd):
+    total = {row.dept_name: row.total_overtime_hrs for row in jobs.dept_overtime_cost(spark, odd).collect()}
+    summed: dict = {}
+    for row in jobs.dept_monthly_overtime_cost(spark, odd).collect():
+        if row.total_overtime_hrs is not None:
+            summed[row.dept_name] = summed.get(row.dept_name, 0) + row.total_overtime_hrs
+    assert summed == {k: v for k, v in total.items() if v is not None}
