@@ -67,6 +67,10 @@ def dept_absenteeism(spark: SparkSession, roster_dir: str) -> DataFrame:
     return absenteeism.dept_absenteeism(_roster(spark, roster_dir))
 
 
+def dept_monthly_absenteeism(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return absenteeism.dept_monthly_absenteeism(_roster(spark, roster_dir))
+
+
 def weekday_absenteeism(spark: SparkSession, roster_dir: str) -> DataFrame:
     return absenteeism.weekday_absenteeism(_roster(spark, roster_dir))
 

@@ -24,8 +24,8 @@ def _absence_by(r: Roster, key: str) -> DataFrame:
     )
 
 
-def _rate(df: DataFrame, group: str, places: int) -> DataFrame:
-    return df.groupBy(group).agg(
+def _rate(df: DataFrame, places: int, *groups: str) -> DataFrame:
+    return df.groupBy(*groups).agg(
         F.sum("n").alias("total_shifts"),
         F.sum("a").alias("absent_shifts"),
         pct(F.sum("a"), F.sum("n"), places).alias("absenteeism_rate_pct"),
@@ -35,7 +35,7 @@ def _rate(df: DataFrame, group: str, places: int) -> DataFrame:
 def dept_absenteeism(r: Roster) -> DataFrame:
     """Absence rate per department name (1 place), rate descending."""
     joined = _absence_by(r, "dept_id").join(r.department.select("dept_id", "dept_name"), "dept_id")
-    return _rate(joined, "dept_name", 1).orderBy(
+    return _rate(joined, 1, "dept_name").orderBy(
         F.desc("absenteeism_rate_pct"), F.asc_nulls_last("dept_name")
     )
 
@@ -44,7 +44,7 @@ def weekday_absenteeism(r: Roster) -> DataFrame:
     """Absence rate per calendar day name, Monday first."""
     joined = _absence_by(r, "date_id").join(r.dates.select("date_id", "day_of_week"), "date_id")
     return (
-        _rate(joined, "day_of_week", 1)
+        _rate(joined, 1, "day_of_week")
         .withColumn("day_of_week_num", weekday_number("day_of_week"))
         .select("day_of_week", "day_of_week_num", "total_shifts", "absent_shifts", "absenteeism_rate_pct")
         .orderBy(F.asc_nulls_last("day_of_week_num"), F.asc_nulls_last("day_of_week"))
@@ -54,9 +54,26 @@ def weekday_absenteeism(r: Roster) -> DataFrame:
 def role_absenteeism(r: Roster) -> DataFrame:
     """Absence rate per staff role as stored (2 places), rate descending."""
     joined = _absence_by(r, "staff_id").join(r.staff.select("staff_id", "role"), "staff_id")
-    return _rate(joined, "role", 2).orderBy(F.desc("absenteeism_rate_pct"), F.asc_nulls_last("role"))
+    return _rate(joined, 2, "role").orderBy(F.desc("absenteeism_rate_pct"), F.asc_nulls_last("role"))
 
 
+
+def dept_monthly_absenteeism(r: Roster) -> DataFrame:
+    """Absence rate per department name and calendar month of the assignment date (1 place).
+
+    Rows are in date order within each department; assignments with no date
+    form their own month (NULL).
+    """
+    per_month = (
+        r.distinct_shifts("dept_id", "shift_date", "absent_flag")
+        .groupBy("dept_id", F.year("shift_date").alias("year"), F.month("shift_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), count_true("absent_flag").alias("a"))
+    )
+    joined = per_month.join(r.department.select("dept_id", "dept_name"), "dept_id")
+    return _rate(joined, 1, "dept_name", "year", "month").orderBy(
+        F.asc_nulls_last("dept_name"), F.asc_nulls_last("year"), F.asc_nulls_last("month")
+    )
+
 def absent_flag_counts(r: Roster) -> DataFrame:
     """Stored rows per value of the absence flag, NULL included, repeats counted."""
     return r.shifts.groupBy("absent_flag").agg(F.count(F.lit(1)).alias("row_count"))
@@ -124,3 +141,13 @@ SELECT st.staff_name, st.role, c.absent_count::BIGINT AS absent_count
 FROM c JOIN staff st ON c.staff_id = st.staff_id
 ORDER BY c.absent_count DESC, c.staff_id LIMIT 1
 """
+
+DEPT_MONTHLY_ABSENTEEISM_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM shifts),
+t AS (SELECT d.dept_name, year(s.shift_date) AS yr, month(s.shift_date) AS mo,
+             count(*) AS n, count(*) FILTER (WHERE s.absent_flag) AS a
+      FROM s JOIN department d ON s.dept_id = d.dept_id GROUP BY 1, 2, 3)
+SELECT dept_name, yr::INTEGER AS year, mo::INTEGER AS month, n::BIGINT AS total_shifts, a::BIGINT AS absent_shifts,
+       {sql_round_ratio("100 * a", "n", 1)} AS absenteeism_rate_pct
+FROM t ORDER BY dept_name NULLS LAST, year NULLS LAST, month NULLS LAST
+"""

@@ -121,6 +121,14 @@ def test_absenteeism(r):
     assert got == {"Gamma": 100.0, "Alpha": 25.0, "Beta": 0.0}
 
 
+
+def test_monthly_absenteeism(r):
+    got = [
+        (row.dept_name, row.year, row.month, row.total_shifts, row.absent_shifts, row.absenteeism_rate_pct)
+        for row in absenteeism.dept_monthly_absenteeism(r).collect()
+    ]
+    assert got == [("Alpha", 2025, 3, 4, 1, 25.0), ("Beta", 2025, 3, 3, 0, 0.0), ("Gamma", 2025, 3, 1, 1, 100.0)]
+
 def test_role_overtime_pooled_and_staff_weighted(r):
     nurse = _by(overtime.role_overtime(r), "role")["Nurse"]
     assert (float(nurse.total_overtime_hrs), nurse.avg_overtime_per_shift, nurse.staff_count, nurse.overtime_per_staff) == (

@@ -12,6 +12,7 @@ from rosterlens.plans import summary
 CASES = [
     # (job, equivalent SQL, compare in order)
     (jobs.dept_absenteeism, absenteeism.DEPT_ABSENTEEISM_SQL, True),
+    (jobs.dept_monthly_absenteeism, absenteeism.DEPT_MONTHLY_ABSENTEEISM_SQL, True),
     (jobs.weekday_absenteeism, absenteeism.WEEKDAY_ABSENTEEISM_SQL, True),
     (jobs.role_absenteeism, absenteeism.ROLE_ABSENTEEISM_SQL, True),
     (jobs.absent_flag_counts, absenteeism.ABSENT_FLAG_COUNTS_SQL, False),
@@ -73,3 +74,12 @@ def test_monthly_overtime_hours_add_up_to_department_totals(spark, odd):
         if row.total_overtime_hrs is not None:
             summed[row.dept_name] = summed.get(row.dept_name, 0) + row.total_overtime_hrs
     assert summed == {k: v for k, v in total.items() if v is not None}
+
+
+def test_monthly_absences_add_up_to_department_totals(spark, odd):
+    total = {row.dept_name: (row.total_shifts, row.absent_shifts) for row in jobs.dept_absenteeism(spark, odd).collect()}
+    summed: dict = {}
+    for row in jobs.dept_monthly_absenteeism(spark, odd).collect():
+        n, a = summed.get(row.dept_name, (0, 0))
+        summed[row.dept_name] = (n + row.total_shifts, a + row.absent_shifts)
+    assert summed == total
