@@ -22,7 +22,7 @@ from rosterlens.model import (
     STAFF_SCHEMA,
     Roster,
 )
-from rosterlens.operators import overtime, staffing
+from rosterlens.operators import absenteeism, overtime, staffing
 
 
 def _rows(seed: int = 3, n: int = 6000):
@@ -112,3 +112,54 @@ def test_hot_person_is_reduced_before_the_staff_join(skewed):
     # Partial aggregation (map-side combine) appears before every exchange of the fact.
     assert "partial_sum" in plan or "partial_count" in plan
     assert "CartesianProduct" not in plan
+
+
+def _with_month(df: pd.DataFrame) -> pd.DataFrame:
+    df = df.copy()
+    df["year"] = [d.year for d in df.shift_date]
+    df["month"] = [d.month for d in df.shift_date]
+    return df
+
+
+def test_weekend_understaffing_under_skew_equals_brute_force(skewed):
+    r, shifts, _, depts = skewed
+    present = shifts[~shifts.absent_flag.astype(bool)]
+    slots = (
+        present.merge(depts, on="dept_id")
+        .groupby(["dept_id", "shift_date", "shift_type", "required_staff_per_shift"])
+        .size()
+        .reset_index(name="actual")
+    )
+    slots["gap"] = slots.required_staff_per_shift - slots.actual
+    slots["weekend"] = [d.weekday() >= 5 for d in slots.shift_date]
+    want = {bool(w): (len(g), int((g.gap > 0).sum()), int(g.gap.sum())) for w, g in slots.groupby("weekend")}
+    got = {
+        row.is_weekend: (row.total_shift_instances, row.understaffed_instances, row.total_staffing_deficit)
+        for row in staffing.weekend_understaffing(r).collect()
+    }
+    assert got == want
+
+
+def test_monthly_absence_and_cost_under_skew_equal_brute_force(skewed):
+    r, shifts, staff, depts = skewed
+    j = _with_month(shifts.merge(depts, on="dept_id"))
+    want_absence = {
+        key: (len(g), int(g.absent_flag.astype(bool).sum())) for key, g in j.groupby(["dept_name", "year", "month"])
+    }
+    got_absence = {
+        (row.dept_name, row.year, row.month): (row.total_shifts, row.absent_shifts)
+        for row in absenteeism.dept_monthly_absenteeism(r).collect()
+    }
+    assert got_absence == want_absence
+
+    c = _with_month(shifts.merge(staff, on="staff_id").merge(depts, on="dept_id"))
+    c["cost"] = [a * b for a, b in zip(c.overtime_hrs, c.hourly_rate)]
+    want_cost = {
+        key: int(sum(g.cost, Decimal(0)).quantize(Decimal(1), rounding="ROUND_HALF_UP"))
+        for key, g in c.groupby(["dept_name", "year", "month"])
+    }
+    got_cost = {
+        (row.dept_name, row.year, row.month): row.total_overtime_cost
+        for row in overtime.dept_monthly_overtime_cost(r).collect()
+    }
+    assert got_cost == want_cost
