@@ -323,7 +323,7 @@ def master_export(spark: SparkSession, roster_dir: str) -> DataFrame:
 
 def catalog_tables(spark: SparkSession, roster_dir: str) -> DataFrame:
     folder = run_dir(spark, "catalog_tables")
-    return catalog.catalog_tables(_roster(spark, roster_dir), "roster", location=f"{folder}/roster.db")
+    return catalog.catalog_tables(_roster(spark, roster_dir), "roster", folder)
 
 
 def sql_views(spark: SparkSession, roster_dir: str) -> DataFrame:

@@ -16,21 +16,28 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def catalog_tables(r: Roster, database: str, location: str | None = None) -> DataFrame:
+def catalog_tables(r: Roster, database: str, folder: str) -> DataFrame:
     """Store the five tables under their names in ``database`` and read them back by name.
 
-    The database is created if missing (at ``location`` when given); an
-    older table of the same name is replaced. Returns (table_name, row_count)
-    of what reads back.
+    The database is created if missing, with its default location under
+    ``folder``. Each table's files are written to a new subfolder of
+    ``folder`` and registered there as an external table, so replacing an
+    older table of the same name swaps only the catalog entry and leaves the
+    older table's files in place. A managed table of the same name (whose
+    files a replacement would delete) is refused. Returns (table_name,
+    row_count) of what reads back.
     """
     spark = r.shifts.sparkSession
     db = _quoted(database)
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
+    root = folder.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{database}.db'")
     counts = []
     for name, df in r.tables().items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{_quoted(name)}")
-        back = spark.table(f"{db}.{_quoted(name)}")
+        table = f"{db}.{_quoted(name)}"
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{database}.{name} is a managed table; replacing it would delete its files")
+        df.write.mode("overwrite").format("parquet").option("path", f"{root}/tables/{name}").saveAsTable(table)
+        back = spark.table(table)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 

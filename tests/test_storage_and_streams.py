@@ -168,13 +168,34 @@ def test_inferred_csv_scan(spark, odd):
 
 def test_catalog_tables_round_trip(spark, odd):
     r = Roster.load(spark, odd)
-    counts = catalog.catalog_tables(r, "roster_test", location=f"{_scratch()}/roster_test.db")
+    counts = catalog.catalog_tables(r, "roster_test", _scratch())
     got = {row.table_name: row.row_count for row in counts.collect()}
     assert got == {name: df.count() for name, df in r.tables().items()}
     for name, df in r.tables().items():
         assert spark.table(f"roster_test.{name}").schema == df.schema
 
 
+def test_catalog_replacement_swaps_the_entry_and_keeps_older_files(spark, odd):
+    r = Roster.load(spark, odd)
+    first, second = _scratch(), _scratch()
+    catalog.catalog_tables(r, "roster_replace_test", first)
+    smaller = r.with_shifts(r.shifts.limit(3))
+    counts = {row.table_name: row.row_count for row in catalog.catalog_tables(smaller, "roster_replace_test", second).collect()}
+    assert counts["shifts"] == 3
+    assert spark.table("roster_replace_test.shifts").count() == 3
+    # The first run's files are still there and still hold every stored row.
+    assert spark.read.parquet(f"{first}/tables/shifts").count() == r.shifts.count()
+
+
+def test_catalog_refuses_to_replace_a_managed_table(spark, odd):
+    r = Roster.load(spark, odd)
+    folder = _scratch()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS roster_managed_test LOCATION '{folder}/roster_managed_test.db'")
+    r.role_benchmark.write.format("parquet").saveAsTable("roster_managed_test.role_benchmark")
+    with pytest.raises(ValueError, match="managed"):
+        catalog.catalog_tables(r, "roster_managed_test", folder)
+
+
 def test_sql_views_answer_ad_hoc_sql(spark, odd):
     r = Roster.load(spark, odd)
     listing = {row.view_name: row.n_rows for row in catalog.sql_views(r).collect()}
