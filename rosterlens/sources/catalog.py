@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterlens.model import Roster
 from rosterlens.operators.staffing import staffing_actual
 from rosterlens.plans.summary import dept_summary
+from rosterlens.sources.storage import new_name
 
 
 def _quoted(name: str) -> str:
@@ -20,10 +21,10 @@ def catalog_tables(r: Roster, database: str, folder: str) -> DataFrame:
     """Store the five tables under their names in ``database`` and read them back by name.
 
     The database is created if missing, with its default location under
-    ``folder``. Each table's files are written to a new subfolder of
-    ``folder`` and registered there as an external table, so replacing an
-    older table of the same name swaps only the catalog entry and leaves the
-    older table's files in place. A managed table of the same name (whose
+    ``folder``. Each table's files are written to a subfolder of ``folder``
+    with a name no earlier run has used, and registered there as an
+    external table, so replacing an older table of the same name swaps only
+    the catalog entry and leaves the older table's files in place. A managed table of the same name (whose
     files a replacement would delete) is refused. Returns (table_name,
     row_count) of what reads back.
     """
@@ -36,7 +37,7 @@ def catalog_tables(r: Roster, database: str, folder: str) -> DataFrame:
         table = f"{db}.{_quoted(name)}"
         if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
             raise ValueError(f"{database}.{name} is a managed table; replacing it would delete its files")
-        df.write.mode("overwrite").format("parquet").option("path", f"{root}/tables/{name}").saveAsTable(table)
+        df.write.mode("overwrite").format("parquet").option("path", f"{root}/tables/{name}-{new_name()}").saveAsTable(table)
         back = spark.table(table)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -177,14 +178,15 @@ def test_catalog_tables_round_trip(spark, odd):
 
 def test_catalog_replacement_swaps_the_entry_and_keeps_older_files(spark, odd):
     r = Roster.load(spark, odd)
-    first, second = _scratch(), _scratch()
-    catalog.catalog_tables(r, "roster_replace_test", first)
+    folder = _scratch()
+    catalog.catalog_tables(r, "roster_replace_test", folder)
+    (first_shifts,) = [d for d in os.listdir(f"{folder}/tables") if d.startswith("shifts-")]
+    # The same folder again: nothing the first run wrote may be touched.
     smaller = r.with_shifts(r.shifts.limit(3))
-    counts = {row.table_name: row.row_count for row in catalog.catalog_tables(smaller, "roster_replace_test", second).collect()}
+    counts = {row.table_name: row.row_count for row in catalog.catalog_tables(smaller, "roster_replace_test", folder).collect()}
     assert counts["shifts"] == 3
     assert spark.table("roster_replace_test.shifts").count() == 3
-    # The first run's files are still there and still hold every stored row.
-    assert spark.read.parquet(f"{first}/tables/shifts").count() == r.shifts.count()
+    assert spark.read.parquet(f"{folder}/tables/{first_shifts}").count() == r.shifts.count()
 
 
 def test_catalog_refuses_to_replace_a_managed_table(spark, odd):
