@@ -59,9 +59,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Captures meet a pattern's intervals month by month, so a host with many
     captures and many changes does not pair all of one with all of the other.
     """
-    known = captures.select("page_id", "url", "fetched_at")
-    asked = known.filter("fetched_at IS NOT NULL").distinct()
-    asked = asked.select("*", F.explode(url_patterns(F.col("url"))).alias("pattern"), _month("fetched_at").alias("month"))
+    known = captures.select(F.struct("page_id", "url", "fetched_at").alias("capture"))
+    asked = known.filter("capture.fetched_at IS NOT NULL").distinct().select("capture", "capture.fetched_at")
+    asked = asked.select("*", F.explode(url_patterns(F.col("capture.url"))).alias("pattern"), _month("fetched_at").alias("month"))
     last = captures.agg(F.max("fetched_at").alias("last"), F.min("fetched_at").alias("first"))
     spans = validity_intervals(entries).crossJoin(F.broadcast(last))  # one row
     until = F.least(F.coalesce("active_until", "last"), F.col("last"))
@@ -73,11 +73,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "active_from <= fetched_at AND (active_until IS NULL OR fetched_at < active_until)"
     )
     longest = F.struct(-F.length("pattern"), "pattern", "category", "active_from")
-    matched = active.groupBy("page_id", "url", "fetched_at").agg(F.min(longest).alias("entry"))
-    same = [known[c].eqNullSafe(matched[c]) for c in ("page_id", "url", "fetched_at")]
-    judged = known.join(matched, same[0] & same[1] & same[2], "left")
-    return judged.select(
-        *(known[c] for c in known.columns),
+    matched = active.groupBy("capture").agg(F.min(longest).alias("entry"))
+    return known.join(dealt_anew(matched), "capture", "left").select(
+        "capture.*",
         F.col("entry").isNotNull().alias("blocked"),
         "entry.pattern",
         "entry.category",
