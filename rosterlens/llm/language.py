@@ -90,14 +90,16 @@ class CrossParser:
         self.symbol = np.ones(0x110000, np.uint8)
         self.symbol[alphabet] = np.arange(2, len(alphabet) + 2)
         self.width = len(alphabet) + 2
-        self.tables, self.cost = [], []
+        self.tables, self.starts, self.cost = [], [], []
         for text in texts:
             moves = suffix_automaton(self.symbol[text].tolist())
-            table = np.full((len(moves), self.width), -1, np.int32)
+            table = np.full((len(moves) + 1, self.width), -1, np.int32)  # nothing leads on from the last state
             for state, targets in enumerate(moves):
                 table[state, list(targets)] = list(targets.values())
             table[:, 1] = -1
-            self.tables.append((table * self.width).ravel())  # states are offsets of their rows
+            table = np.where(table < 0, -1, table * self.width).astype(np.int32)  # states are offsets of their rows
+            self.tables.append(table.ravel())
+            self.starts.append(np.where(table[0] < 0, len(moves) * self.width, table[0]).astype(np.int32))
             self.cost.append(np.log2(len(text) + 2))
 
     def phrases(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,14 +117,14 @@ class CrossParser:
         grid, owner = grid[:, longest], owner[longest]
         active = (grid > 0).sum(axis=1)
         found = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            state, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner))
+        for k, (table, starts) in enumerate(zip(self.tables, self.starts)):
+            state, phrases = np.full(len(owner), len(table) - self.width, np.int32), np.zeros(len(owner))
             for row, n in zip(grid, active):
                 if n == 0:
                     break
                 ahead = table[state[:n] + row[:n]]
                 ends = np.flatnonzero(ahead < 0)
-                ahead[ends] = np.maximum(table[row[ends]], 0)
+                ahead[ends] = starts[row[ends]]
                 phrases[ends] += 1
                 state[:n] = ahead
             found[:, k] = np.bincount(owner, phrases, len(texts))
