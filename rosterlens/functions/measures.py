@@ -24,10 +24,9 @@ def _col(c: Column | str) -> Column:
 def exact_quotient(a: Column, b: Column) -> Column:
     """Integral quotient ``floor(a / b)`` of two non-negative exact numbers, as long.
 
-    ``a - a % b`` is an exact multiple of ``b``, so the decimal division below
-    has an integral result and loses nothing to the division's result scale.
+    Spark's ``/`` turns integers into doubles, which are exact up to 2**53 only.
     """
-    return ((a - a % b) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def round_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
@@ -86,8 +85,8 @@ def exact_std(n: Column | str, s1: Column | str, s2: Column | str, sample: bool)
     is formed from exact integers before the square root, so pooled partial
     moments give the same answer however the rows were split.
     """
-    cnt, a, b = _col(n), _col(s1), _col(s2)
-    num = (cnt.cast("decimal(38,0)") * b - a * a).cast("double")
+    cnt, a, b = (_col(c).cast("decimal(38,0)") for c in (n, s1, s2))  # 64-bit products overflow from sums of 3e9 on
+    num = (cnt * b - a * a).cast("double")
     den = (cnt * (cnt - 1) if sample else cnt * cnt).cast("double")
     ok = (cnt > 1) if sample else (cnt > 0)
     return F.when(ok, F.sqrt(F.greatest(num, F.lit(0.0)) / den))

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.model import SHIFT_COLUMNS, Roster, read_table
+from rosterlens.model import SHIFT_COLUMNS, Roster, read_table, table_path
 from rosterlens.operators import absenteeism, contracts, enrich, overtime, quality, ranking, staffing, workload
 from rosterlens.plans import corrections, staff_versions, summary
 from rosterlens.sources import catalog, curate, text
-from rosterlens.sources.storage import run_dir
+from rosterlens.sources.storage import run_dir, stream_path
 from rosterlens.streaming import corrections as correction_stream
 from rosterlens.streaming import slots as slot_stream
 
@@ -336,7 +336,7 @@ def sql_views(spark: SparkSession, roster_dir: str) -> DataFrame:
 def shift_corrections_stream(spark: SparkSession, roster_dir: str) -> DataFrame:
     """Consume the correction messages stored under ``roster_dir`` as a stream, then publish the table."""
     state = run_dir(spark, "shift_corrections_stream")
-    messages = correction_stream.read_corrections_stream(spark, roster_dir, "shift_corrections.parquet")
+    messages = correction_stream.read_corrections_stream(spark, stream_path(table_path(roster_dir, "shift_corrections")))
     correction_stream.start_corrections_stream(messages, state).awaitTermination()
     r = _roster(spark, roster_dir)
     return correction_stream.materialize(spark, r.distinct_shifts(*SHIFT_COLUMNS), state, "current")
@@ -345,7 +345,7 @@ def shift_corrections_stream(spark: SparkSession, roster_dir: str) -> DataFrame:
 def slot_staffing_stream(spark: SparkSession, roster_dir: str) -> DataFrame:
     """Consume the assignments stored under ``roster_dir`` as a stream of slot headcounts."""
     state = run_dir(spark, "slot_staffing_stream")
-    assignments = slot_stream.read_assignment_stream(spark, roster_dir, "shifts.parquet")
+    assignments = slot_stream.read_assignment_stream(spark, stream_path(table_path(roster_dir, "shifts")))
     department = read_table(spark, roster_dir, "department")
     slot_stream.start_slot_stream(assignments, department, state).awaitTermination()
     return slot_stream.read_slots(spark, state)

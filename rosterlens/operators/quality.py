@@ -230,7 +230,7 @@ def dept_shift_counts(r: Roster) -> DataFrame:
     )
 
 
-def describe_all(df: DataFrame, exact_quartiles: bool = True, accuracy: int = 100_000) -> DataFrame:
+def describe_all(df: DataFrame) -> DataFrame:
     """Profile every column of a table, one row per column.
 
     Integer and decimal columns: non-NULL count, mean, sample standard
@@ -238,12 +238,9 @@ def describe_all(df: DataFrame, exact_quartiles: bool = True, accuracy: int = 10
     Other columns: count, number of distinct values, the most frequent value
     as text (smallest on a tie) and its frequency.
 
-    Exact quartiles use the ``percentile`` aggregate, whose state holds each
-    distinct value of a column once; roster measures have small value
-    domains (hours, patients, rates, years). For numeric columns with large
-    domains pass ``exact_quartiles=False``: ``percentile_approx`` keeps a
-    bounded sketch per task (relative rank error about 1/``accuracy``) and
-    returns observed values rather than interpolating.
+    Quartiles are exact; their state holds each distinct value of a column
+    once, and roster measures have small value domains (hours, patients,
+    rates, years). An empty table still gives one row per column.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
     other = [f.name for f in df.schema.fields if f.name not in numeric]
@@ -259,11 +256,7 @@ def describe_all(df: DataFrame, exact_quartiles: bool = True, accuracy: int = 10
                 F.stddev_samp(x).alias(f"s{i}"),
                 F.min(x).alias(f"lo{i}"),
                 F.max(x).alias(f"hi{i}"),
-                (
-                    F.percentile(x, [0.25, 0.5, 0.75])
-                    if exact_quartiles
-                    else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-                ).alias(f"q{i}"),
+                F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             ]
         one = df.agg(*aggs)
         frames.append(
@@ -302,6 +295,8 @@ def describe_all(df: DataFrame, exact_quartiles: bool = True, accuracy: int = 10
             F.min_by(F.col("v"), F.when(known, F.struct((-F.col("n")).alias("neg"), F.col("v")))).alias("top"),
             F.max(F.when(known, F.col("n"))).cast("long").alias("freq"),
         )
+        names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, other))).alias("k"))
+        per_col = names.join(per_col, "k", "left").fillna(0, ["count", "unique"])
         frames.append(
             per_col.select(
                 F.col("k").alias("column_name"),

@@ -24,9 +24,10 @@ def catalog_tables(r: Roster, database: str, folder: str) -> DataFrame:
     ``folder``. Each table's files are written to a subfolder of ``folder``
     with a name no earlier run has used, and registered there as an
     external table, so replacing an older table of the same name swaps only
-    the catalog entry and leaves the older table's files in place. A managed table of the same name (whose
-    files a replacement would delete) is refused. Returns (table_name,
-    row_count) of what reads back.
+    the catalog entry and leaves the older table's files in place. An older
+    managed table, whose files a replacement would delete, first gets a new
+    name that starts with its own. Returns (table_name, row_count) of what
+    reads back.
     """
     spark = r.shifts.sparkSession
     db = _quoted(database)
@@ -36,7 +37,7 @@ def catalog_tables(r: Roster, database: str, folder: str) -> DataFrame:
     for name, df in r.tables().items():
         table = f"{db}.{_quoted(name)}"
         if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-            raise ValueError(f"{database}.{name} is a managed table; replacing it would delete its files")
+            spark.sql(f"ALTER TABLE {table} RENAME TO {db}.{_quoted(f'{name}_{new_name()}')}")
         df.write.mode("overwrite").format("parquet").option("path", f"{root}/tables/{name}-{new_name()}").saveAsTable(table)
         back = spark.table(table)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))

@@ -59,10 +59,10 @@ def _tag(df: DataFrame, key: str, extra: list[tuple[Column, str]]) -> DataFrame:
 
 def _report(name: str, tagged: DataFrame) -> DataFrame:
     return tagged.agg(
-        F.sum("_copies").cast("long").alias("rows_read"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
         F.count_if(F.col("rule").isNull()).cast("long").alias("rows_loaded"),
         F.count_if(F.col("rule").isNotNull()).cast("long").alias("rows_quarantined"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("rows_duplicate"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("rows_duplicate"),
     ).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined", "rows_duplicate")
 
 

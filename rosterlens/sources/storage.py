@@ -39,3 +39,13 @@ def write_table(df: DataFrame, path: str) -> None:
     the rerun yields the same table and the abandoned folder is never read.
     """
     df.write.mode("errorifexists").parquet(path)
+
+
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself.
+
+    A file stream lists what a plain path contains, so it cannot read a table
+    that is a single file; a matched pattern may be a file or a folder.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -63,9 +63,9 @@ def materialize(spark: SparkSession, shifts: DataFrame, state_dir: str, version:
     return spark.read.schema(current.schema).parquet(target)
 
 
-def read_corrections_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:
-    """Correction messages arriving as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(SHIFT_CORRECTIONS_SCHEMA).option("pathGlobFilter", file_glob)
+def read_corrections_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Correction messages arriving as Parquet files at ``path``, a folder or a pattern, read as a stream."""
+    reader = spark.readStream.schema(SHIFT_CORRECTIONS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)

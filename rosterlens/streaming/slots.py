@@ -1,8 +1,8 @@
 """Present headcount per department slot, maintained while assignments arrive as a stream.
 
 Re-sent copies are dropped by a streaming deduplication on ``shift_id``
-(its state holds the ids seen so far; use the RocksDB state store provider
-when that set is large). Present rows are joined to the fixed department
+(its state holds the ids seen so far, in the RocksDB state store, which
+keeps them on disk). Present rows are joined to the fixed department
 table and counted per slot in a streaming aggregate whose state is one row
 per slot. In update mode each micro-batch emits only the slots it changed,
 with their new headcount; they are appended to the slot log in a new folder
@@ -67,7 +67,13 @@ def start_slot_stream(
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a query keeps the settings it was started with
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def read_slots(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -80,9 +86,9 @@ def read_slots(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def read_assignment_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:
-    """Assignments arriving as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(SHIFTS_SCHEMA).option("pathGlobFilter", file_glob)
+def read_assignment_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Assignments arriving as Parquet files at ``path``, a folder or a pattern, read as a stream."""
+    reader = spark.readStream.schema(SHIFTS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)

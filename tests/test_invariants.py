@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sorted_rows, spark_rows
+from roster_rows import sorted_rows, spark_rows
 from pyspark.sql import functions as F
 
 from rosterlens.model import SHIFT_COLUMNS, Roster, read_table

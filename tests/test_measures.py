@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlens.functions.measures import exact_std, round_ratio, safe_corr, weekday_number
+from rosterlens.functions.measures import exact_quotient, exact_std, round_ratio, safe_corr, weekday_number
 
 
 def _half_up(n: Fraction, places: int) -> float:
@@ -82,3 +82,13 @@ def test_weekday_numbers_match_names_exactly(spark):
     df = spark.createDataFrame([(n,) for n in names], "d string")
     got = [row.n for row in df.select(weekday_number("d").alias("n")).collect()]
     assert got == [1, 7, None, None, None, 4]
+
+
+def test_spread_and_ratio_of_very_large_sums(spark):
+    """Four billion patients in one role, and a ratio beyond what doubles hold exactly."""
+    moments = spark.range(1).selectExpr("400000000L AS n", "4000000000L AS s1", "44000000000L AS s2", "9007199254740993L AS big")
+    row = moments.select(
+        exact_std("n", "s1", "s2", sample=False).alias("std"), exact_quotient(F.col("big"), F.lit(1)).alias("quotient")
+    ).first()
+    assert row["std"] == pytest.approx(10**0.5)
+    assert row["quotient"] == 9007199254740993

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from roster_rows import assert_same_rows
 
 from rosterlens import jobs
 from rosterlens.operators import absenteeism, contracts, overtime, quality, ranking, staffing, workload

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, roster, sorted_rows, spark_rows
+from roster_rows import assert_same_rows, roster, sorted_rows, spark_rows
 
 from rosterlens.operators import staffing
 

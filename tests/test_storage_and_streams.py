@@ -6,11 +6,12 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_rows, sorted_rows, spark_rows
+from roster_rows import assert_same_rows, duck_rows, sorted_rows, spark_rows
 from pyspark.sql import functions as F
 
 from rosterlens.model import SHIFT_COLUMNS, Roster, read_table
-from rosterlens.operators import enrich, staffing
+from rosterlens import jobs
+from rosterlens.operators import enrich, quality, staffing
 from rosterlens.plans import corrections, staff_versions
 from rosterlens.sources import catalog, curate, text
 from rosterlens.streaming import corrections as correction_stream
@@ -68,11 +69,11 @@ def test_corrections_stream_survives_a_restart(spark, odd):
     # The newest messages land first and older ones arrive after a restart, so late messages are exercised.
     for path in staged[2:]:
         spark.read.parquet(path).write.mode("append").parquet(landing)
-    stream = correction_stream.read_corrections_stream(spark, landing, "*.parquet", max_files=1)
+    stream = correction_stream.read_corrections_stream(spark, landing, max_files=1)
     correction_stream.start_corrections_stream(stream, state).awaitTermination()
     for path in staged[:2]:
         spark.read.parquet(path).write.mode("append").parquet(landing)
-    stream = correction_stream.read_corrections_stream(spark, landing, "*.parquet", max_files=1)
+    stream = correction_stream.read_corrections_stream(spark, landing, max_files=1)
     correction_stream.start_corrections_stream(stream, state).awaitTermination()
 
     r = Roster.load(spark, odd)
@@ -86,12 +87,12 @@ def test_slot_stream_survives_a_restart_and_counts_copies_once(spark, odd):
     landing, state = f"{work}/landing", f"{work}/state"
     first, second = shifts.randomSplit([0.5, 0.5], seed=11)
     first.write.parquet(landing + "/a")
-    stream = slot_stream.read_assignment_stream(spark, landing + "/*", "*.parquet")
+    stream = slot_stream.read_assignment_stream(spark, landing + "/*")
     department = read_table(spark, odd, "department")
     slot_stream.start_slot_stream(stream, department, state).awaitTermination()
     # Re-send a slice of the first half with the second half.
     second.unionByName(first.limit(500)).write.parquet(landing + "/b")
-    stream = slot_stream.read_assignment_stream(spark, landing + "/*", "*.parquet")
+    stream = slot_stream.read_assignment_stream(spark, landing + "/*")
     slot_stream.start_slot_stream(stream, department, state).awaitTermination()
     assert_same_rows(slot_stream.read_slots(spark, state), odd, staffing.STAFFING_ACTUAL_SQL)
 
@@ -189,13 +190,36 @@ def test_catalog_replacement_swaps_the_entry_and_keeps_older_files(spark, odd):
     assert spark.read.parquet(f"{folder}/tables/{first_shifts}").count() == r.shifts.count()
 
 
-def test_catalog_refuses_to_replace_a_managed_table(spark, odd):
+def test_catalog_replaces_a_managed_table_and_keeps_its_rows(spark, odd):
     r = Roster.load(spark, odd)
     folder = _scratch()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS roster_managed_test LOCATION '{folder}/roster_managed_test.db'")
     r.role_benchmark.write.format("parquet").saveAsTable("roster_managed_test.role_benchmark")
-    with pytest.raises(ValueError, match="managed"):
-        catalog.catalog_tables(r, "roster_managed_test", folder)
+    counts = {row.table_name: row.row_count for row in catalog.catalog_tables(r, "roster_managed_test", folder).collect()}
+    assert counts["role_benchmark"] == r.role_benchmark.count()
+    names = [t.name for t in spark.catalog.listTables("roster_managed_test") if t.name.startswith("role_benchmark_")]
+    assert [spark.table(f"roster_managed_test.{n}").count() for n in names] == [r.role_benchmark.count()]
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd):
+    """Both layouts of a table, one file and a folder of part files, give the batch results."""
+    folder = _scratch()
+    for name in ("shifts", "shift_corrections", "department", "staff", "dates", "role_benchmark"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for root in (odd, folder):
+        slots = jobs.slot_staffing_stream(spark, root)
+        assert sorted_rows(spark_rows(slots)) == sorted_rows(spark_rows(jobs.staffing_actual(spark, root).select(*slots.columns)))
+        merged = jobs.shift_corrections_stream(spark, root)
+        assert sorted_rows(spark_rows(merged)) == sorted_rows(spark_rows(jobs.shift_corrections_merge(spark, root)))
+
+
+def test_empty_fact_is_profiled_and_loaded(spark, odd):
+    r = Roster.load(spark, odd)
+    empty = r.with_shifts(r.shifts.limit(0))
+    profile = quality.describe_all(empty.shifts).collect()
+    assert sorted(p.column_name for p in profile) == sorted(r.shifts.columns) and {p["count"] for p in profile} == {0}
+    report = {row.table_name: row for row in curate.load_curated(empty, f"{_scratch()}/curated").collect()}
+    assert tuple(report["shifts"])[1:] == (0, 0, 0, 0)
 
 
 def test_sql_views_answer_ad_hoc_sql(spark, odd):
