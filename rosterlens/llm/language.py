@@ -41,7 +41,7 @@ def _letter_codes() -> np.ndarray:
 
 
 def _letters(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters in lower case with one 0 for each run between them, and the index of each one's text."""
+    """Letters in lower case with one 0 for each run after them, and the index of each one's text."""
     codes, starts = code_points(texts)
     letters = _letter_codes()[codes]
     text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(codes))))

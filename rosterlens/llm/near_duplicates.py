@@ -25,8 +25,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 4 slots find a pair at similarity 0.8 with probability 1 - 3e-6.
 BANDS, BAND_SLOTS = 24, 4
-#: Passes that compare a bucket with its most central text before the remaining pairs are compared directly.
+#: Passes that compare each bucket with its most central text before smaller buckets are compared pair by pair.
 CENTRE_PASSES = 2
+#: Buckets of so many texts are compared pair by pair; what remains of larger ones is split by a further band first.
+SMALL_BUCKET = 16
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -112,6 +114,29 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return scored.filter(F.col("similarity") >= similarity).select("a", "b")
 
 
+def _with_centres(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each bucket beside its most central text, and the pairs of both that are in different classes."""
+    centre = F.max_by(F.struct("id", "class"), F.struct("central", -F.col("id"))).alias("centre")
+    led = waiting.join(dealt_anew(waiting.groupBy("bucket").agg(centre)), "bucket").filter("id <> centre.id")
+    apart = led.filter("class <> centre.class")
+    return led, apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+
+
+def _sized(waiting: DataFrame) -> DataFrame:
+    sizes = waiting.groupBy("bucket").agg(F.count("*").alias("mates"))
+    return waiting.drop("mates").join(dealt_anew(sizes), "bucket").filter("mates > 1")
+
+
+def _remaining_pairs(waiting: DataFrame) -> DataFrame:
+    """Pairs of texts in different classes: all of a small bucket, and of larger ones those that also share the next band."""
+    finer = F.when(F.col("mates") <= SMALL_BUCKET, F.col("bucket")).otherwise(F.xxhash64("bucket", "next"))
+    split = stored(_sized(_sized(waiting).withColumn("bucket", finer)), "buckets")
+    small = split.filter(F.col("mates") <= SMALL_BUCKET)
+    left, right = (small.select("bucket", F.col("id").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab")
+    close = left.join(right, "bucket").filter("a < b AND class_a <> class_b").select("a", "b")
+    return close.union(_with_centres(split.filter(F.col("mates") > SMALL_BUCKET))[1])
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -128,9 +153,11 @@ def near_duplicates(
 
     Exact copies collapse to one text first. In every band bucket the texts
     are then compared with the bucket's most central one, which joins a large
-    group of copies in as many comparisons as it has members; only texts that
-    are still in different classes afterwards are compared pair by pair, so no
-    candidate pair is left out.
+    group of copies in as many comparisons as it has members. Texts that are
+    still in different classes are then compared pair by pair where a bucket
+    is small. Larger buckets are split by the next band and treated alike,
+    except that parts still large are compared with their centre only. So the
+    number of comparisons grows with the texts, not with the square of a group.
     """
     source = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -140,11 +167,12 @@ def near_duplicates(
     rows = stored(source.mapInPandas(_sketch, "id long, text_key string, bands array<long>"), "sketches")
     texts = rows.filter("id IS NOT NULL").groupBy("text_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     texts = stored(texts, "distinct-texts")
-    listed = texts.select("id", F.explode("bands").alias("bucket"))
+    pairs = F.transform("bands", lambda band, i: F.struct(band.alias("bucket"), F.col("bands")[(i + 1) % F.size("bands")].alias("next")))
+    listed = texts.select("id", F.explode(pairs).alias("band")).select("id", "band.*")
     sizes = listed.groupBy("bucket").agg(F.count("*").alias("mates")).filter("mates > 1")
     mates = stored(listed.join(dealt_anew(sizes), "bucket"), "buckets")
     central = mates.groupBy("id").agg(F.sum("mates").alias("central"))
-    waiting = stored(mates.select("id", "bucket").join(central, "id"), "buckets")
+    waiting = stored(mates.select("id", "bucket", "next").join(central, "id"), "buckets")
     needed = stored(source.select("id", "text").join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     waiting = waiting.withColumn("class", F.col("id"))
@@ -153,19 +181,16 @@ def near_duplicates(
         if waiting.isEmpty():
             break
         if turn < CENTRE_PASSES:
-            centre = F.max_by(F.struct("id", "class"), F.struct("central", -F.col("id"))).alias("centre")
-            led = waiting.join(dealt_anew(waiting.groupBy("bucket").agg(centre)), "bucket").filter("id <> centre.id")
-            pairs = led.filter("class <> centre.class").select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+            led, pairs = _with_centres(waiting)
         else:
-            left, right = (waiting.select("bucket", F.col("id").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab")
-            pairs = left.join(right, "bucket").filter("a < b AND class_a <> class_b").select("a", "b")
+            pairs = _remaining_pairs(waiting)
         found = stored(_alike(pairs.distinct(), needed, similarity), "near-links")
         links = found if links is None else links.union(found)
         if classes is None or not found.isEmpty():
             classes = stored(connected_components(links).withColumnRenamed("node", "id"), "classes")
         if turn < CENTRE_PASSES:
-            waiting = led.select("id", "bucket", "central").join(classes, "id", "left")
-            waiting = stored(waiting.select("id", "bucket", "central", F.coalesce("component", "id").alias("class")), "buckets")
+            waiting = led.select("id", "bucket", "next", "central").join(classes, "id", "left")
+            waiting = stored(waiting.select("id", "bucket", "next", "central", F.coalesce("component", "id").alias("class")), "buckets")
             mixed = waiting.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
             waiting = stored(waiting.join(dealt_anew(mixed.select("bucket")), "bucket"), "buckets")
     members = texts.select("text_key", "id")

@@ -148,7 +148,7 @@ def test_cross_parsing_counts_the_longest_phrases():
     parser = language.CrossParser({"xx": sample})
     known = "".join(chr(c) if c else " " for c in language._letters([sample])[0])
     texts = ["".join(rng.choice("abcde") for _ in range(rng.randint(1, 200))) for _ in range(50)]
-    assert parser.phrases(texts)[0][:, 0].tolist() == [phrase_count(t, known) for t in texts]
+    assert parser.phrases(texts)[0][:, 0].tolist() == [phrase_count(t + " ", known) for t in texts]
 
 
 def test_languages_of_made_up_texts(spark):
