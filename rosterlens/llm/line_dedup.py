@@ -157,15 +157,16 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     members = near.select("line", F.col("line").alias("member"), F.lit("whole").alias("role"))
     for role in ("dropped", "replaced"):
         members = members.union(near.select("line", F.explode(F.array_distinct(role)), F.lit(role)))
-    members = members.join(repeated.select("line", "first"), "line").select("member", "role", F.struct("first", "line").alias("own"))
+    met = members.groupBy("member").agg(F.count("*").alias("mates")).filter("mates > 1")
+    members = members.join(dealt_anew(met.select("member")), "member", "left_semi").join(repeated.select("line", "first"), "line")
+    members = stored(members.select("member", "role", F.struct("first", "line").alias("own")), "shared-members")
     groups = members.groupBy("member").agg(
-        F.count("*").alias("mates"),
         F.min(F.when(F.col("role") == "whole", F.col("own"))).alias("whole"),
         F.min(F.when(F.col("role") != "whole", F.col("own"))).alias("shortened"),
     )
     # A line with a word dropped meets whole lines; whole lines and lines with a word replaced meet shortened ones.
     partner = F.when(F.col("role") == "dropped", F.col("whole")).otherwise(F.col("shortened"))
-    pairs = members.join(dealt_anew(groups.filter("mates > 1")), "member").select("own", partner.alias("partner"))
+    pairs = members.join(dealt_anew(groups), "member").select("own", partner.alias("partner"))
     pairs = pairs.filter("partner < own").select("own.line", F.col("partner.line").alias("earlier")).distinct()
     both = pairs.join(near.select("line", "words"), "line")
     both = both.join(near.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
