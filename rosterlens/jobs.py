@@ -13,9 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.model import SHIFT_COLUMNS, Roster, read_table, table_path
-from rosterlens.operators import absenteeism, contracts, enrich, overtime, quality, ranking, staffing, workload
-from rosterlens.plans import corrections, staff_versions, summary
-from rosterlens.sources import catalog, curate, text
+from rosterlens.operators import (
+    absenteeism,
+    contracts,
+    enrich,
+    forecast,
+    overtime,
+    overtime_limits,
+    quality,
+    ranking,
+    rostering,
+    staffing,
+    workload,
+)
+from rosterlens.plans import corrections, dashboard, staff_versions, summary
+from rosterlens.sources import catalog, cleaning, curate, text
 from rosterlens.sources.storage import run_dir, stream_path
 from rosterlens.streaming import corrections as correction_stream
 from rosterlens.streaming import slots as slot_stream
@@ -60,9 +72,21 @@ def slot_coverage(spark: SparkSession, roster_dir: str) -> DataFrame:
     return staffing.slot_coverage(_roster(spark, roster_dir))
 
 
+def back_to_back_shifts(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return rostering.back_to_back_shifts(_roster(spark, roster_dir))
+
+
+def redeployment_plan(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return rostering.redeployment_plan(_roster(spark, roster_dir))
+
+
 # Absence
 
 
+def absence_forecast(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return forecast.absence_forecast(_roster(spark, roster_dir))
+
+
 def dept_absenteeism(spark: SparkSession, roster_dir: str) -> DataFrame:
     return absenteeism.dept_absenteeism(_roster(spark, roster_dir))
 
@@ -90,6 +114,10 @@ def highest_absence_staff(spark: SparkSession, roster_dir: str) -> DataFrame:
 # Overtime
 
 
+def overtime_threshold_breaches(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return overtime_limits.overtime_threshold_breaches(_roster(spark, roster_dir))
+
+
 def staff_overtime(spark: SparkSession, roster_dir: str) -> DataFrame:
     return overtime.staff_overtime(_roster(spark, roster_dir))
 
@@ -278,6 +306,10 @@ def shift_gap_vs_overtime(spark: SparkSession, roster_dir: str) -> DataFrame:
     return summary.shift_gap_vs_overtime(_roster(spark, roster_dir))
 
 
+def dashboard_cube(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return dashboard.store_dashboard_cube(_roster(spark, roster_dir), f"{run_dir(spark, 'dashboard_cube')}/cube")
+
+
 # Corrections and record history
 
 
@@ -317,6 +349,10 @@ def roster_load(spark: SparkSession, roster_dir: str) -> DataFrame:
     return curate.load_curated(_roster(spark, roster_dir), run_dir(spark, "roster_load"))
 
 
+def roster_clean(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return cleaning.store_clean_roster(_roster(spark, roster_dir), run_dir(spark, "roster_clean"))
+
+
 def master_export(spark: SparkSession, roster_dir: str) -> DataFrame:
     return text.export_master_csv(_roster(spark, roster_dir), f"{run_dir(spark, 'master_export')}/master_csv")
 
