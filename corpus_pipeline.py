@@ -11,7 +11,7 @@ from rosterlens.llm.near_duplicates import near_duplicates
 from rosterlens.llm.packing import pack_documents
 from rosterlens.llm.personal_data import fit_span_classifier, mask_personal_data
 from rosterlens.llm.queries import WORD_TOKENIZER, read_table, tokenizer_file
-from rosterlens.llm.storage import stored
+from rosterlens.llm.storage import bound_batches, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    bound_batches(spark)
     samples = language_samples(docs)
     judged = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), samples)["lang_pred"].alias("found"))
     return judged.filter(F.col("found") != UNDETERMINED).select("doc.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -131,7 +131,7 @@ class CrossParser:
         return found, np.bincount(text, letters > 0, len(texts))
 
 
-@cache
+@lru_cache(maxsize=1)  # Spark reuses its Python workers: older samples must not pile up in them
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 

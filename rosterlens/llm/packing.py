@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 WINDOW_PIECES = 2048
 
 DIMENSIONS, BITS = 3, 10
-_CACHED_WORDS, _CACHED_CHARS = 1_000_000, 48
+_CACHED_WORDS, _CACHED_CHARS = 200_000, 48
 
 
 #: A word of Latin letters in lower case with any punctuation after it.

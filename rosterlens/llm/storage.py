@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.sources.storage import run_dir, write_table
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers 8 MB of a table at a time: by number of rows, long texts would fill their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the shared work folder and read it back.
 
     Later steps then start from files, so a lost executor costs its running
     tasks only, and Spark knows the table's true size when it plans joins.
     """
+    bound_batches(df.sparkSession)
     path = run_dir(df.sparkSession, name)
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
