@@ -322,7 +322,7 @@ def shift_corrections_merge(spark: SparkSession, roster_dir: str) -> DataFrame:
 def dept_understaffing_corrected(spark: SparkSession, roster_dir: str) -> DataFrame:
     r = _roster(spark, roster_dir)
     messages = read_table(spark, roster_dir, "shift_corrections")
-    return staffing.dept_understaffing(corrections.corrected_roster(r, messages))
+    return staffing.dept_understaffing(corrections.corrected_roster(r, messages, (*staffing.SLOT_KEYS, "absent_flag")))
 
 
 def staff_upsert(spark: SparkSession, roster_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlens.model import COLUMN_WIDTHS, FOREIGN_KEYS, PRIMARY_KEYS, ROSTER_TABLES, Roster
-from rosterlens.operators.enrich import MASTER_COLUMNS, MASTER_SQL, master
+from rosterlens.operators.enrich import MASTER_COLUMNS, MASTER_SQL
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
@@ -36,16 +36,29 @@ def table_row_counts(r: Roster) -> DataFrame:
     return tagged.agg(*[F.count_if(F.col("t") == name).cast("long").alias(name) for name in ROSTER_TABLES])
 
 
+def _master_rows(r: Roster) -> DataFrame:
+    """The row count of ``master``, without joining its rows.
+
+    Left joins keep every assignment, so only dimension keys with several rows
+    add to the count. Those are few, if any, and meet the fact's keys alone.
+    """
+    per_role = r.role_benchmark.groupBy("role").agg(F.count(F.lit(1)).alias("n"))
+    staff = r.staff.select("staff_id", "role").join(per_role, "role", "left")
+    dimensions = {"staff_id": staff, "dept_id": r.department.withColumn("n", F.lit(1)), "date_id": r.dates.withColumn("n", F.lit(1))}
+    rows, matches = r.shifts.select(*dimensions), F.lit(1).cast("long")
+    for key, dimension in dimensions.items():
+        repeated = dimension.groupBy(key).agg(F.sum(F.coalesce("n", F.lit(1))).alias(f"{key}_rows")).filter(F.col(f"{key}_rows") > 1)
+        rows = rows.join(repeated, key, "left")
+        matches = matches * F.coalesce(f"{key}_rows", F.lit(1))
+    return rows.agg(F.coalesce(F.sum(matches), F.lit(0)).cast("long").alias("n_rows"))
+
+
 def table_shapes(r: Roster) -> DataFrame:
     """Rows and columns of each roster table and of the joined view ``master``."""
-    tables = dict(r.tables(), master=master(r))
+    counts = {name: (df.agg(F.count(F.lit(1)).alias("n_rows")), len(df.columns)) for name, df in r.tables().items()}
+    counts["master"] = (_master_rows(r), len(MASTER_COLUMNS))
     return _union_all(
-        [
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
-            )
-            for name, df in tables.items()
-        ]
+        [rows.select(F.lit(name).alias("table_name"), "n_rows", F.lit(width).alias("n_columns")) for name, (rows, width) in counts.items()]
     )
 
 
@@ -198,26 +211,19 @@ def constraint_violations(r: Roster) -> DataFrame:
 def orphan_shifts(r: Roster, keys: tuple[str, ...] = ("staff_id", "dept_id", "date_id")) -> DataFrame:
     """Assignments whose staff, department or date reference is NULL or matches no row.
 
-    ``keys`` picks the references to check. Distinct key values of the fact
-    are checked against the dimension first; only assignments carrying a
-    missing value (or NULL) are then selected, so the fact is never shuffled
-    against a large dimension.
+    ``keys`` picks the references to check. The fact is read once: each
+    reference is marked as known or not, and the failing ones become rows.
     """
     refs = [(c, dst, dst_col) for src, c, dst, dst_col in FOREIGN_KEYS if src == "shifts" and c in keys]
     tables = r.tables()
-    frames = []
+    marked, failing = r.distinct_shifts(*[c for c, _, _ in refs]), []
     for col, dst, dst_col in refs:
-        fact = r.shifts.select("shift_id", col)
-        missing = (
-            fact.select(col)
-            .filter(F.col(col).isNotNull())
-            .distinct()
-            .join(tables[dst].select(F.col(dst_col).alias(col)), col, "left_anti")
-        )
-        rows = fact.filter(F.col(col).isNull()).unionByName(fact.join(missing, col, "left_semi"))
-        rows = rows if r.shifts_distinct else rows.distinct()
-        frames.append(rows.select(F.lit(col).alias("key_column"), "shift_id", F.col(col).alias("key_value")))
-    return _union_all(frames)
+        known = tables[dst].select(F.col(dst_col).alias(col)).distinct().withColumn(f"{col}_known", F.lit(True))
+        marked = marked.join(known, col, "left")
+        reference = F.struct(F.lit(col).alias("key_column"), F.col(col).alias("key_value"))
+        failing.append(F.when(F.col(f"{col}_known").isNull(), reference))
+    rows = marked.select("shift_id", F.explode(F.array_compact(F.array(*failing))).alias("reference"))
+    return rows.select("reference.key_column", "shift_id", "reference.key_value")
 
 
 def dept_shift_counts(r: Roster) -> DataFrame:

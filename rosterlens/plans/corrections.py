@@ -21,9 +21,9 @@ from rosterlens.sources.storage import write_table
 VALUE_COLUMNS = SHIFT_COLUMNS[1:]
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The deciding message per shift_id: latest recorded_at, then larger correction_id."""
-    fields = ["recorded_at", "correction_id", "op", *VALUE_COLUMNS]
+def winning_corrections(corrections: DataFrame, columns: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
+    """The deciding message per shift_id: latest recorded_at, then larger correction_id; of the new values, ``columns``."""
+    fields = ["recorded_at", "correction_id", "op", *columns]
     return (
         corrections.groupBy("shift_id")
         .agg(F.max(F.struct(*fields)).alias("w"))
@@ -32,20 +32,20 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(shifts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The corrected assignment table: one row per surviving shift_id, ten shift columns.
+    """The corrected assignment table: one row per surviving shift_id, with the columns of ``shifts``.
 
     ``shifts`` must hold one row per shift_id. Shifts without messages keep
     their stored values.
     """
-    winners = winning_corrections(corrections)
+    winners = winning_corrections(corrections, tuple(c for c in shifts.columns if c != "shift_id"))
     untouched = shifts.join(winners.select("shift_id"), "shift_id", "left_anti")
-    upserts = winners.filter(F.col("op") == "upsert").select(*SHIFT_COLUMNS)
-    return untouched.select(*SHIFT_COLUMNS).unionByName(upserts)
+    upserts = winners.filter(F.col("op") == "upsert").select(*shifts.columns)
+    return untouched.select(*shifts.columns).unionByName(upserts)
 
 
-def corrected_roster(r: Roster, corrections: DataFrame) -> Roster:
-    """The roster with corrections applied to its fact (which then holds no copies)."""
-    fixed = apply_corrections(r.distinct_shifts(*SHIFT_COLUMNS), corrections)
+def corrected_roster(r: Roster, corrections: DataFrame, columns: tuple[str, ...] = SHIFT_COLUMNS) -> Roster:
+    """The roster with corrections applied to its fact, which then holds no copies and only ``shift_id`` and ``columns``."""
+    fixed = apply_corrections(r.distinct_shifts(*columns), corrections)
     return r.with_shifts(fixed, shifts_distinct=True)
 
 

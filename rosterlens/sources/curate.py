@@ -10,7 +10,8 @@ the fact is checked against exactly what was loaded.
 
 Output layout under the target folder: ``<table>/`` holds the curated rows
 (``dates.full_date`` as a date), ``quarantine/<table>/`` the set-aside rows
-with a ``rule`` column, and ``load_report/`` one row of counts per table.
+with a ``rule`` column, and ``load_report/`` one row of counts per table;
+``checked/`` holds all distinct rows with their rule and number of copies.
 Every output is written once into a new target folder; a rerun after a stop
 goes to a new target and produces the same tables, so rows are never doubled
 and nothing already stored is replaced.
@@ -20,8 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.model import PRIMARY_KEYS, ROSTER_TABLES, SCHEMAS, Roster
@@ -41,17 +41,17 @@ FACT_REFERENCES = (
 def _tag(df: DataFrame, key: str, extra: list[tuple[Column, str]]) -> DataFrame:
     """Distinct rows with their copy count and the first rule each breaks (NULL when none).
 
-    Copies collapse in the map-side partial aggregate; the per-key count of
-    differing rows is joined back on the key.
+    Copies collapse before the shuffle; a window per key then counts the
+    differing rows. Rows without a key are spread, as they need no count.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    same_key = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(*cols)))
     rule = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_versions") > 1, F.lit("repeated_key"))
     for cond, name in extra:
         rule = rule.when(cond, F.lit(name))
     return (
-        distinct.join(versions, key, "left")
+        distinct.withColumn("_versions", F.count(F.lit(1)).over(same_key))
         .withColumn("rule", rule)
         .select(*cols, "_copies", "rule")
     )
@@ -67,17 +67,17 @@ def _report(name: str, tagged: DataFrame) -> DataFrame:
 
 
 def _store(name: str, tagged: DataFrame, target: str, loaded_cols: list[Column]) -> DataFrame:
-    """Write one table's curated and quarantined rows; return its counts (computed once)."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(tagged.filter(F.col("rule").isNull()).select(*loaded_cols), f"{target}/{name}")
-        write_table(
-            tagged.filter(F.col("rule").isNotNull()).drop("_copies"), f"{target}/quarantine/{name}"
-        )
-        write_table(_report(name, tagged), f"{target}/load_report_parts/{name}")
-    finally:
-        tagged.unpersist()
+    """Write one table's curated and quarantined rows; return its counts.
+
+    The checked rows are stored first, so that the checks run once and a lost
+    executor does not repeat them.
+    """
     spark = tagged.sparkSession
+    write_table(tagged, f"{target}/checked/{name}")
+    tagged = spark.read.schema(tagged.schema).parquet(f"{target}/checked/{name}")
+    write_table(tagged.filter(F.col("rule").isNull()).select(*loaded_cols), f"{target}/{name}")
+    write_table(tagged.filter(F.col("rule").isNotNull()).drop("_copies"), f"{target}/quarantine/{name}")
+    write_table(_report(name, tagged), f"{target}/load_report_parts/{name}")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{target}/load_report_parts/{name}")
 
 
