@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from rosterlens.llm.components import connected_components
 from rosterlens.llm.storage import dealt_anew, stored
 from rosterlens.llm.text import BATCH_CHARS, batches, code_points, counted, mix, salt, shingles, words
+from rosterlens.llm.vector_duplicates import _smallest_reachable
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 4 slots find a pair at similarity 0.8 with probability 1 - 3e-6.
 BANDS, BAND_SLOTS = 24, 4
-#: Passes that compare each bucket with its most central text before smaller buckets are compared pair by pair.
+#: Passes that compare each bucket with its most central text before all pairs that remain are compared.
 CENTRE_PASSES = 2
-#: Buckets of so many texts are compared pair by pair; what remains of larger ones is split by a further band first.
+#: Pairs in buckets of so many texts are listed one by one; larger buckets are compared block against block.
 SMALL_BUCKET = 16
+#: A block holds about so many texts and characters at most.
+BLOCK_TEXTS, BLOCK_CHARS = 1024, 4_000_000
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -122,19 +125,60 @@ def _with_centres(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     return led, apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
 
 
-def _sized(waiting: DataFrame) -> DataFrame:
-    sizes = waiting.groupBy("bucket").agg(F.count("*").alias("mates"))
-    return waiting.drop("mates").join(dealt_anew(sizes), "bucket").filter("mates > 1")
+def _block_links(similarity: float):
+    """Links that join the alike texts of two blocks; every pair is compared, on its full multisets."""
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, classes, n = frame["id"].to_numpy(), frame["class"].to_numpy(), len(frame)
+        elements, owners, done = [], [], 0
+        for part in batches([frame]):
+            keys, text, weight = counted(*shingles(words(*code_points(part["text"])), SHINGLE_WORDS))
+            nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+            elements.append((nth.astype(np.uint64) << np.uint64(40)) | np.repeat(keys, weight))  # the n-th occurrence of a shingle
+            owners.append(np.repeat(text, weight) + done)
+            done += len(part)
+        owner = np.concatenate(owners)
+        size = np.bincount(owner, minlength=n)
+        _, element, holders = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+        common = holders > 1
+        column, owner = (np.cumsum(common) - 1)[element], owner[common[element]]
+        column = column[common[element]]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        rows, others = (np.flatnonzero(frame["block"] == frame[side].iloc[0]) for side in ("low", "high"))
+        both = np.zeros((len(rows), len(others)), np.float32)
+        for start in range(0, int(common.sum()), 4096):
+            low, high = np.searchsorted(column, [start, start + 4096])
+            has = np.zeros((n, 4096), np.float32)
+            has[owner[low:high], column[low:high] - start] = 1
+            both += has[rows] @ has[others].T
+        total = size[rows][:, None] + size[others] - both.astype(np.float64)
+        a, b = np.nonzero((both / np.maximum(total, 1) >= similarity) & (classes[rows][:, None] != classes[others]))
+        root = _smallest_reachable(ids, rows[a], others[b])
+        return pd.DataFrame({"a": root, "b": ids})[root != ids]
+
+    return link
+
+
+def _remaining_links(waiting: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links from comparing all pairs that share a bucket and are in different classes."""
+    members = F.struct(F.count("*"), F.sum(F.xxhash64("id").cast("decimal(38,0)")), F.sum(F.xxhash64("id", F.lit(1)).cast("decimal(38,0)")))
+    sized = waiting.join(texts.select("id", F.char_length("text").alias("chars")), "id")
+    sizes = sized.groupBy("bucket").agg(F.count("*").alias("mates"), F.sum("chars").alias("chars"), members.alias("members"))
+    sizes = sizes.filter("mates > 1").groupBy("members").agg(F.min(F.struct("bucket", "mates", "chars")).alias("one")).select("one.*")
+    blocks = F.ceil(F.greatest(F.col("mates") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).alias("blocks")
+    split = stored(waiting.select("id", "class", "bucket").join(dealt_anew(sizes.select("bucket", "mates", blocks)), "bucket"), "buckets")
 
-
-def _remaining_pairs(waiting: DataFrame) -> DataFrame:
-    """Pairs of texts in different classes: all of a small bucket, and of larger ones those that also share the next band."""
-    finer = F.when(F.col("mates") <= SMALL_BUCKET, F.col("bucket")).otherwise(F.xxhash64("bucket", "next"))
-    split = stored(_sized(_sized(waiting).withColumn("bucket", finer)), "buckets")
     small = split.filter(F.col("mates") <= SMALL_BUCKET)
     left, right = (small.select("bucket", F.col("id").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab")
-    close = left.join(right, "bucket").filter("a < b AND class_a <> class_b").select("a", "b")
-    return close.union(_with_centres(split.filter(F.col("mates") > SMALL_BUCKET))[1])
+    close = left.join(right, "bucket").filter("a < b AND class_a <> class_b").select("a", "b").distinct()
+
+    large = split.filter(F.col("mates") > SMALL_BUCKET).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    large = large.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))  # each meets every block once
+    sides = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    large = large.select("id", "class", "bucket", "block", *sides).join(texts, "id")
+    met = large.groupBy("bucket", "low", "high").applyInPandas(_block_links(similarity), "a long, b long")
+    return _alike(close, texts, similarity).union(met)
 
 
 def near_duplicates(
@@ -153,11 +197,10 @@ def near_duplicates(
 
     Exact copies collapse to one text first. In every band bucket the texts
     are then compared with the bucket's most central one, which joins a large
-    group of copies in as many comparisons as it has members. Texts that are
-    still in different classes are then compared pair by pair where a bucket
-    is small. Larger buckets are split by the next band and treated alike,
-    except that parts still large are compared with their centre only. So the
-    number of comparisons grows with the texts, not with the square of a group.
+    group of copies in as many comparisons as it has members. All texts of a
+    bucket that are still in different classes are then compared with each
+    other; large buckets are dealt out in blocks for this, so that texts move
+    once for each block and not once for each pair.
     """
     source = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -167,12 +210,11 @@ def near_duplicates(
     rows = stored(source.mapInPandas(_sketch, "id long, text_key string, bands array<long>"), "sketches")
     texts = rows.filter("id IS NOT NULL").groupBy("text_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     texts = stored(texts, "distinct-texts")
-    pairs = F.transform("bands", lambda band, i: F.struct(band.alias("bucket"), F.col("bands")[(i + 1) % F.size("bands")].alias("next")))
-    listed = texts.select("id", F.explode(pairs).alias("band")).select("id", "band.*")
+    listed = texts.select("id", F.explode("bands").alias("bucket"))
     sizes = listed.groupBy("bucket").agg(F.count("*").alias("mates")).filter("mates > 1")
     mates = stored(listed.join(dealt_anew(sizes), "bucket"), "buckets")
     central = mates.groupBy("id").agg(F.sum("mates").alias("central"))
-    waiting = stored(mates.select("id", "bucket", "next").join(central, "id"), "buckets")
+    waiting = stored(mates.select("id", "bucket").join(central, "id"), "buckets")
     needed = stored(source.select("id", "text").join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     waiting = waiting.withColumn("class", F.col("id"))
@@ -182,15 +224,16 @@ def near_duplicates(
             break
         if turn < CENTRE_PASSES:
             led, pairs = _with_centres(waiting)
+            found = _alike(pairs.distinct(), needed, similarity)
         else:
-            pairs = _remaining_pairs(waiting)
-        found = stored(_alike(pairs.distinct(), needed, similarity), "near-links")
+            found = _remaining_links(waiting, needed, similarity)
+        found = stored(found, "near-links")
         links = found if links is None else links.union(found)
         if classes is None or not found.isEmpty():
             classes = stored(connected_components(links).withColumnRenamed("node", "id"), "classes")
         if turn < CENTRE_PASSES:
-            waiting = led.select("id", "bucket", "next", "central").join(classes, "id", "left")
-            waiting = stored(waiting.select("id", "bucket", "next", "central", F.coalesce("component", "id").alias("class")), "buckets")
+            waiting = led.select("id", "bucket", "central").join(classes, "id", "left")
+            waiting = stored(waiting.select("id", "bucket", "central", F.coalesce("component", "id").alias("class")), "buckets")
             mixed = waiting.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
             waiting = stored(waiting.join(dealt_anew(mixed.select("bucket")), "bucket"), "buckets")
     members = texts.select("text_key", "id")

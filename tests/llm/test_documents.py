@@ -86,6 +86,39 @@ def weighted_jaccard(a, b):
     return sum((a & b).values()) / max(sum((a | b).values()), 1)
 
 
+def smallest_alike(texts):
+    """The smallest index that each text reaches through pairs of alike texts."""
+    smallest = list(range(len(texts)))
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if (both := (bags[a] & bags[b]).total()) >= near_duplicates.SIMILARITY * (bags[a].total() + bags[b].total() - both)]
+    for _ in texts:
+        before = list(smallest)
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        if smallest == before:
+            return smallest
+    return smallest
+
+
+@pytest.mark.parametrize("block", [near_duplicates.SMALL_BUCKET, 1024])
+def test_all_links_in_a_large_group_of_loosely_alike_texts(spark, monkeypatch, block):
+    """Pairs of close copies among many texts that all resemble each other a little less than links need."""
+    rng = random.Random(8)
+    base, texts = [f"b{i}" for i in range(800)], []
+    for pair in range(110):
+        first = list(base)
+        for k in rng.sample(range(160), 10):
+            first[5 * k] = f"x{pair}q{k}"
+        second = list(first)
+        for k in rng.sample(range(160), 8):
+            second[5 * k] = f"y{pair}q{k}"
+        texts += [" ".join(first), " ".join(second)]
+    rng.shuffle(texts)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block, raising=False)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(smallest_alike(texts)))
+
+
 def test_near_duplicate_classes_match_brute_force(spark):
     rng = random.Random(5)
     texts = []
