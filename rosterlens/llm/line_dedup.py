@@ -1,6 +1,6 @@
 """Removal of lines that an earlier document, or the same one, already has, up to one changed word.
 
-Lines are compared as word sequences. Two lines are within one word of each
+Exact repeats go at any length. Longer lines are also compared as word sequences. Two lines are within one word of each
 other exactly when they share a member of their deletion neighbourhoods: the
 line itself and the line without one of its words. Equal members are found by
 a join on their hashes, checked on the words, and the earliest line stays.
@@ -8,6 +8,7 @@ a join on their hashes, checked on the words, and the earliest line stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,9 +20,12 @@ from pyspark.sql.types import BooleanType
 from rosterlens.llm.storage import dealt_anew, stored
 from rosterlens.llm.text import Words, batches, code_points, mix, salt, words
 
-#: Shorter lines (headings, greetings, list marks) recur for good reasons and stay.
+#: In shorter lines one changed word changes too much: they go only when all their words are repeated.
 MIN_WORDS = 6
 
+#: Most words have one of these; lines without are looked at more closely.
+_WORD_CHARACTER = re.compile(r"[^\W_]")
+
 _STEP = 0xD1342543DE82EF95
 _STEP_INVERSE = pow(_STEP, -1, 2**64)
 _ANCHORS = ["prefix", "suffix", "longer_prefix", "longer_suffix"]
@@ -47,36 +51,48 @@ class _Sequences:
 
 
 def _lines(texts: Iterable[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a batch, and for each line of enough words its text, number, first word and end."""
+    """The words of a batch, and for each line with words its text, number, first word and end."""
     codes, starts = code_points(texts)
     found = words(codes, starts)
     breaks = np.flatnonzero(codes == 10)
     line = np.searchsorted(breaks, found.start)
     first = np.flatnonzero(np.diff(line, prepend=-1))
     end = np.append(first[1:], len(line))[: len(first)]
-    long = end - first >= MIN_WORDS
-    first, end = first[long], end[long]
     text = np.searchsorted(starts, found.start[first], side="right") - 1
     return found, text, line[first] - np.searchsorted(breaks, starts)[text], first, end
 
 
+def _wordless_lines(texts: Iterable[str]) -> Iterator[tuple[int, int, str]]:
+    """Text, number and visible characters of each line that has some but no word."""
+    for text, lines in enumerate(texts):
+        for number, line in enumerate(lines.split("\n")):
+            if (marks := line.strip()) and not _WORD_CHARACTER.search(marks) and not len(words(*code_points([marks])).hash):
+                yield text, number, marks
+
+
 def _list_lines(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every line with its hash and its anchors: the hashed runs of words at its start and end.
 
     One changed word leaves the start or the end of a line as it is, so lines
     without a common anchor cannot be within one word. Anchors cover a power
     of two of words, at most half of the line, and also what they would cover
-    if the line were one word shorter.
+    if the line were one word shorter. Only lines of ``MIN_WORDS`` are marked
+    as ``long`` and compared by anchors.
     """
     for frame in batches(frames):
         found, text, number, first, end = _lines(frame["text"])
         runs, size = _Sequences(found), end - first
-        columns = {"id": frame["id"].to_numpy()[text], "row": frame["row"].to_numpy()[text], "number": number, "line": mix(runs.run(first, end)).view(np.int64)}
+        columns = {"id": frame["id"].to_numpy()[text], "row": frame["row"].to_numpy()[text], "number": number, "line": mix(runs.run(first, end)).view(np.int64), "long": size >= MIN_WORDS}
         for shorter, names in ((0, _ANCHORS[:2]), (1, _ANCHORS[2:])):
-            cover = 2 ** np.floor(np.log2((size - shorter) // 2)).astype(np.int64)
+            cover = 2 ** np.floor(np.log2(np.maximum((size - shorter) // 2, 1))).astype(np.int64)
             columns[names[0]] = mix(runs.run(first, first + cover) + salt(1)).view(np.int64)
             columns[names[1]] = mix(runs.run(end - cover, end) + salt(2)).view(np.int64)
         yield pd.DataFrame(columns)
+        if marks := list(_wordless_lines(frame["text"])):
+            text, number, line = zip(*marks)
+            text, line = np.array(text), pd.util.hash_array(np.array(line, object)).view(np.int64)
+            rest = {"id": frame["id"].to_numpy()[text], "row": frame["row"].to_numpy()[text], "number": number, "line": line, "long": False}
+            yield pd.DataFrame(rest | dict.fromkeys(_ANCHORS, 0))
 
 
 def _neighbourhoods(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,15 +139,16 @@ def _close(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove every line that comes within one word of an earlier line.
+    """Remove every line that repeats an earlier line or comes within one word of it.
 
     Returns the rows and columns of ``documents`` with the shortened text, and
     ``lines_dropped``. Lines are ordered by document id (null ids first) and place; of lines
     with the same words, and of lines within one word of each other, the
     earliest stays. A line also goes when the earlier line it resembles has
-    gone itself. Case, spacing and punctuation are ignored in the comparison;
-    lines of fewer than ``MIN_WORDS`` words always stay. Null texts stay null,
-    and repeated rows count as one document and get the same result.
+    gone itself. Case, spacing and punctuation are ignored in the comparison.
+    Lines of fewer than ``MIN_WORDS`` words go only when all their words are
+    the same, lines without words when all their characters are. Blank lines
+    and null texts stay, and repeated rows count as one document and get the same result.
     """
     key = F.xxhash64(id_column, text_column)
     texts = documents.filter(F.col(text_column).isNotNull()).select(
@@ -139,9 +156,9 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     )
     id_type = texts.schema["id"].dataType.simpleString()
     anchors = ", ".join(f"{c} long" for c in _ANCHORS)
-    lines = stored(texts.mapInPandas(_list_lines, f"id {id_type}, row long, number int, line long, {anchors}"), "lines")
+    lines = stored(texts.mapInPandas(_list_lines, f"id {id_type}, row long, number int, line long, long boolean, {anchors}"), "lines")
 
-    anchored = lines.select("line", F.explode(F.array_distinct(F.array(*_ANCHORS))).alias("anchor"))
+    anchored = lines.filter("long").select("line", F.explode(F.array_distinct(F.array(*_ANCHORS))).alias("anchor"))
     shared = anchored.groupBy("anchor").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
     similar = anchored.join(dealt_anew(shared), "anchor", "left_semi").select("line").distinct()
     place = F.struct("id", "row", "number")

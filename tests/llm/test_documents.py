@@ -64,20 +64,27 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) >= line_dedup.MIN_WORDS:
-                repeated = any(within_one(words, s) for s in seen)
-                seen.append(words)
-                if repeated:
-                    continue
+            long = len(words) >= line_dedup.MIN_WORDS
+            repeated = words and any(words == s or long and len(s) >= line_dedup.MIN_WORDS and within_one(words, s) for s in seen)
+            seen.append(words)
+            if repeated:
+                continue
             kept.append(line)
         expected[doc] = "\n".join(kept)
     result = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
 
+def test_exact_repeats_go_at_any_length(spark):
+    texts = ["All rights reserved.\n\n---\n第一章没有空格的很长的一行\none two", "all rights reserved\n\n***\nnew\n第一章没有空格的很长的一行", "---\none three\n***\nnew"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in found.collect()} == {0: (texts[0], 0), 1: ("\n***\nnew", 2), 2: ("one three", 3)}
+
+
 def test_line_removal_on_odd_rows(spark):
     rows = line_dedup.drop_repeated_lines(odd_documents(spark)).collect()
-    assert Counter((r.doc_id, r.text, r.id) for r in rows) == Counter((r.doc_id, r.text, r.id) for r in odd_documents(spark).collect())
+    expected = Counter((r.doc_id, "" if r.doc_id == 5 else r.text, r.id) for r in odd_documents(spark).collect())  # 5 repeats 4
+    assert Counter((r.doc_id, r.text, r.id) for r in rows) == expected
     assert line_dedup.drop_repeated_lines(no_documents(spark)).collect() == []
 
 
