@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from bisect import bisect_left, insort
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
@@ -176,30 +177,54 @@ def _windows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame.iloc[start : start + WINDOW_PIECES]
 
 
+def close_gaps(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Fill the gaps of badly filled bins from the emptiest ones, cutting items where they do not fit.
+
+    Returns the parts of each bin as item, start in the item and length. All
+    bins but the last are filled to 31/32 at least.
+    """
+    closed = []
+    rest = deque(sorted(([(i, 0, sizes[i]) for i in sorted(items)] for items in bins), key=lambda parts: -sum(p[2] for p in parts)))
+    while rest:
+        parts = rest.popleft()
+        gap = capacity - sum(length for *_, length in parts)
+        while rest and gap > capacity // 32:
+            item, start, length = rest[-1].pop()
+            taken = min(length, gap)
+            parts.append((item, start, taken))
+            gap -= taken
+            if taken < length:
+                rest[-1].append((item, start + taken, length - taken))
+            if not rest[-1]:
+                rest.pop()
+        closed.append(parts)
+    return closed
+
+
 def _sequences(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pack the pieces of one stretch of the curve, window by window; badly filled sequences wait for the next window."""
+    """Pack the pieces of one stretch of the curve, window by window; a last badly filled sequence waits for the next window."""
     made = TaskContext.get().partitionId() << 40
     waiting = pd.DataFrame()
     for frame in chain(_windows(frames), [None]):
         pieces = waiting if frame is None else pd.concat([waiting, frame], ignore_index=True)
         if not len(pieces):
             continue
-        sizes = [len(x) // 4 for x in pieces["ids"]]
-        rows, offsets, sequences, open_rows = [], [], [], []
-        for items in fill(sizes, SEQUENCE_TOKENS):
-            if frame is not None and sum(sizes[i] for i in items) < SEQUENCE_TOKENS * 31 // 32:
-                open_rows += items
-                continue
-            offset = 0
-            for i in sorted(items):
-                rows.append(i)
-                offsets.append(offset)
-                sequences.append(made)
-                offset += sizes[i]
-            made += 1
-        waiting = pieces.iloc[sorted(open_rows)]
-        packed = pieces.iloc[rows].assign(sequence_id=sequences, offset=offsets)
-        yield packed.assign(length=packed["ids"].str.len() // 4)[["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
+        ids, starts = list(pieces["ids"]), pieces["start"].to_numpy()
+        closed = close_gaps(fill(sizes := [len(x) // 4 for x in ids], SEQUENCE_TOKENS), sizes, SEQUENCE_TOKENS)
+        left = closed.pop() if frame is not None else []
+        parts = [(made + k, *part) for k, sequence in enumerate(closed) for part in sorted(sequence)]
+        made += len(closed)
+
+        def cut(chosen: list[tuple[int, int, int]]) -> pd.DataFrame:
+            rows = pieces.iloc[[i for i, *_ in chosen]]
+            return rows.assign(start=[starts[i] + s for i, s, _ in chosen], ids=[ids[i][4 * s : 4 * (s + n)] for i, s, n in chosen])
+
+        waiting = cut(sorted(left))
+        if not parts:
+            continue
+        packed = cut([part for _, *part in parts]).assign(sequence_id=[k for k, *_ in parts], length=[n for *_, n in parts])
+        packed["offset"] = packed.groupby("sequence_id")["length"].cumsum() - packed["length"]
+        yield packed[["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
 
 def pack_documents(
@@ -212,7 +237,9 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id`` and ``offset`` (place in the sequence,
     gapless from 0). Every document ends with the id ``END_OF_DOCUMENT``; a null
     or empty text is that id alone. Documents longer than a sequence are cut
-    at its multiples, shorter ones stay whole. Each input row is packed on its
+    at its multiples; other cuts are made only to fill a sequence that whole
+    pieces leave more than 1/32 empty, so each stretch of the curve has one
+    badly filled sequence at most. Each input row is packed on its
     own, repeated rows included; other columns are ignored.
 
     ``tokenizer_path`` names a tokenizer file that every executor can read and

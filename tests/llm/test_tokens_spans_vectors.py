@@ -75,6 +75,16 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark):
     assert packing.pack_documents(no_documents(spark), WORDS).collect() == []
 
 
+def test_copies_longer_than_half_a_sequence_leave_little_padding(spark):
+    documents = spark.createDataFrame([(i, "alpha " * 1100) for i in range(3000)], "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(documents, WORDS).select("doc_id", "start", "length", "doc_tokens", "sequence_id").toPandas()
+    filled = rows.groupby("sequence_id")["length"].sum()
+    assert filled.max() <= packing.SEQUENCE_TOKENS and filled.mean() >= 0.96 * packing.SEQUENCE_TOKENS
+    rows = rows.sort_values(["doc_id", "start"])
+    assert (rows["start"] == rows.groupby("doc_id")["length"].cumsum() - rows["length"]).all()
+    assert (rows.groupby("doc_id")["length"].sum() == rows.groupby("doc_id")["doc_tokens"].first()).all()
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     place = packing.hilbert_index(cells, 3)
