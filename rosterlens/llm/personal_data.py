@@ -2,8 +2,8 @@
 
 Email addresses, IP addresses, payment card and international phone numbers
 are found by strict patterns and always reported. Looser candidates (national
-phone numbers, addresses written with "(at)", numbers that fail a check) are
-judged by three labelers: the pattern itself, gazetteers of endings, prefixes
+phone numbers, addresses written with "(at)", numbers that fail a check, and
+the valid numbers within those, such as two cards side by side) are judged by three labelers: the pattern itself, gazetteers of endings, prefixes
 and codes, and trigger words in the context. Expectation-maximisation over all
 candidates estimates how reliable each labeler is, and its posteriors train
 the classifier that decides on the looser candidates.
@@ -39,6 +39,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"[0-9][ ().0-9-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_DIGITS = re.compile(r"[0-9]+")
+#: The digit groups in which cards print their numbers.
+_PRINTED = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)}
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NATIONAL = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9-])")
 _AT = re.compile(r"[(\[] ?at ?[)\]]")
@@ -98,6 +101,26 @@ def _emails(text: str) -> Iterator[Span]:
             after, at = at + 1, text.find("@", at + 1)
 
 
+def _valid_parts(text: str, failed: Span) -> Iterator[tuple[Span, bool, int]]:
+    """Runs of whole digit groups that pass the check which the match around them fails.
+
+    A phone number starts at the match's plus sign. The pattern is undecided
+    about card numbers that are not grouped as cards print them.
+    """
+    groups = [m.span() for m in _DIGITS.finditer(text, failed.start, failed.end)]
+    for first in range(len(groups) if failed.kind == "card" else 1):
+        digits = ""
+        for last in range(first, len(groups)):
+            digits += text[slice(*groups[last])]
+            if len(digits) > 19:
+                break
+            if failed.kind == "phone" and 10 <= len(digits) <= 15:
+                yield Span(failed.start, groups[last][1], "phone"), False, 1
+            if failed.kind == "card" and len(digits) >= 14 and passes_luhn(digits):
+                sizes = tuple(end - start for start, end in groups[first : last + 1])
+                yield Span(groups[first][0], groups[last][1], "card"), False, int(len(sizes) == 1 or sizes in _PRINTED)
+
+
 def _numbers(text: str) -> Iterator[tuple[Span, bool, int]]:
     """IP, card and phone matches: the span, whether it passes its kind's check, and the pattern's vote.
 
@@ -116,12 +139,16 @@ def _numbers(text: str) -> Iterator[tuple[Span, bool, int]]:
             digits = m[0].replace(" ", "").replace("-", "")
             if len(digits) >= 14:
                 valid = len(digits) <= 19 and passes_luhn(digits)
-                yield Span(*m.span(), "card"), valid, 1 if valid else -1
+                yield (span := Span(*m.span(), "card")), valid, 1 if valid else -1
+                if not valid:
+                    yield from _valid_parts(text, span)
         phone = _PHONE.match(text, start - 1, end) if start and text[start - 1] == "+" else None
         if phone:
             valid = 10 <= sum(c.isdigit() for c in phone[0]) <= 15
-            yield Span(*phone.span(), "phone"), valid, 1 if valid else -1
-        if not phone:
+            yield (span := Span(*phone.span(), "phone")), valid, 1 if valid else -1
+            if not valid:
+                yield from _valid_parts(text, span)
+        if not phone or not valid:
             for m in _NATIONAL.finditer(text, max(0, start - 1), end):
                 yield Span(*m.span(), "phone"), False, 1
 
@@ -230,11 +257,17 @@ class SpanClassifier:
         return 1 / (1 + math.exp(min(-odds, 700)))
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
-        """The strict spans of a text, and the looser ones that are accepted and overlap no strict one."""
+        """The strict spans of a text, and the looser ones that are accepted and overlap no other.
+
+        Of overlapping looser spans, those that the pattern favours come first, then the earliest and likeliest.
+        """
         found = candidates(text)
         strict = [c.span for c in found if c.strict]
-        loose = [c.span for c in found if not c.strict and c.votes[0] > 0 and self.probability(c) >= THRESHOLD]
-        added = [x for x in loose if not any(s.start < x.end and x.start < s.end for s in strict)]
+        loose = [(-c.votes[0], c.span.start, -p, c.span) for c in found if not c.strict and (p := self.probability(c)) >= THRESHOLD]
+        added: list[Span] = []
+        for *_, x in sorted(loose):
+            if not any(s.start < x.end and x.start < s.end for s in chain(strict, added)):
+                added.append(x)
         return in_order(strict), in_order(added)
 
 

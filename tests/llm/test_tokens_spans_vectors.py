@@ -132,6 +132,16 @@ def test_classifier_adds_national_numbers_and_masks(spark):
     assert personal_data.find_personal_data(no_documents(spark), empty).collect() == []
 
 
+def test_numbers_side_by_side_are_found(spark):
+    # Made-up numbers that pass the check-digit rule.
+    rows = [(i, f"card 4111 1111 1111 1111, call +1 (415) 555-26{i:02d} or host 10.0.0.{i}") for i in range(40)]
+    rows += [(40, "card 4111111111111111 5500005555555559 now"), (41, "call +1 (415) 555-2671 190.137.223.204 now")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    classifier = personal_data.fit_span_classifier(documents)
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents, classifier).collect()}
+    assert masked[40] == "card <card> <card> now" and masked[41] == "call <phone> <ip> now"
+
+
 def test_components_of_chains_and_cycles(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 51), (51, 52), (52, 50), (60, 60), (None, 3), (50, 51)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
