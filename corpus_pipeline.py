@@ -23,9 +23,14 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop documents whose language cannot be told: null texts and texts without a letter.
+
+    Without any labelled document there is nothing to tell languages by, and only these are dropped too.
+    """
     bound_batches(spark)
     samples = language_samples(docs)
+    if not samples:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), samples)["lang_pred"].alias("found"))
     return judged.filter(F.col("found") != UNDETERMINED).select("doc.*")
 
