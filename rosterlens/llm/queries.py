@@ -18,11 +18,12 @@ from rosterlens.llm.near_duplicates import near_duplicates
 from rosterlens.llm.packing import pack_documents
 from rosterlens.llm.personal_data import KINDS, find_personal_data, fit_span_classifier
 from rosterlens.llm.quality import fit_quality, score_quality
+from rosterlens.llm.residual_packing import pack_pieces, token_pieces
 from rosterlens.llm.segmentation import decode_pieces, sample_pieces
 from rosterlens.llm.text import batches
 from rosterlens.llm.vector_duplicates import link_vectors
 
-WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_TOKENIZER, PIECE_MODEL, BYTE_RANKS = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -152,3 +153,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its token ids."""
     packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in sequences that keep documents whole, with a checksum of its token ids."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
