@@ -9,7 +9,7 @@ import pytest
 from roster_rows import assert_same_rows, duck_rows, sorted_rows, spark_rows
 from pyspark.sql import functions as F
 
-from rosterlens.model import SHIFT_COLUMNS, Roster, read_table
+from rosterlens.model import SCHEMAS, SHIFT_COLUMNS, Roster, read_table
 from rosterlens import jobs
 from rosterlens.operators import enrich, quality, staffing
 from rosterlens.plans import corrections, staff_versions
@@ -160,6 +160,55 @@ def test_typed_csv_scan_reads_declared_types(spark, odd):
         _same(back.tables()[name], df)
 
 
+def test_text_round_trips_keep_empty_text_apart_from_null(spark):
+    """The rows are made up for the test."""
+    names = [None, "", " ", '"', '""', "a,b", "two\nlines", "NULL", "\\N", "é漢"]
+    staff = spark.createDataFrame([(f"E{k}", name, "Nurse", k, None, None) for k, name in enumerate(names)], SCHEMAS["staff"])
+    shifts = [(f"R{k}", f"E{k}", name, None, None, name, None, None, None, None) for k, name in enumerate(names)]
+    empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("department", "dates", "role_benchmark")}
+    r = Roster(spark.createDataFrame([s for s in shifts if s[2] != "two\nlines"], SCHEMAS["shifts"]), staff, **empty)
+    folder = _scratch()
+    for name, df in r.tables().items():
+        text.write_csv(df, f"{folder}/{name}.csv")
+    back = text.import_csv(spark, folder, f"{folder}/imported")
+    _same(back.staff, r.staff)
+    _same(back.shifts, r.shifts)
+    _same(text.export_master_csv(r, f"{folder}/master"), enrich.enriched_master(r))
+
+
+BAD_TEXT = {
+    "shifts": ("R1,E1,U1,D1,2025-03-03,Morning,9.0,1.0,10,False", [("1.0", "1.04"), ("9.0", "12345.0"), ("2025-03-03", "03-03-2025"), ("False", "no")]),
+    "staff": ("E1,Ada,Nurse,5,Full-Time,200.50", [(",5,", ",five,"), ("200.50", "200.505"), ("200.50", "200.50,x")]),
+    "department": ("U1,Alpha,2,High", [(",2,", ",2.5,")]),
+    "dates": ("D1,03-03-2025,Monday,3,1,2025,FALSE", [("03-03-2025", "2025-03-03"), ("2025,FALSE", "year,FALSE")]),
+    "role_benchmark": ("Nurse,10,8,16", [("16", "99999999999"), (",16", "")]),
+}
+
+
+@pytest.mark.parametrize("table", BAD_TEXT)
+def test_a_bad_value_in_any_file_stops_the_import(spark, table):
+    """The rows are made up for the test."""
+
+    def written(changed, header=None):
+        folder = _scratch()
+        for name, (line, _) in BAD_TEXT.items():
+            with open(f"{folder}/{name}.csv", "w") as handle:
+                columns = header if header and name == table else ",".join(SCHEMAS[name].names)
+                handle.write(f"{columns}\n{changed if name == table else line}\n")
+        return folder
+
+    line, faults = BAD_TEXT[table]
+    folder = written(line)
+    assert text.import_csv(spark, folder, f"{folder}/imported").tables()[table].count() == 1
+    for right, wrong in faults:
+        folder = written(line.replace(right, wrong))
+        with pytest.raises(Exception, match="(?i)malformed|does not fit|parse|out_of_range"):
+            text.import_csv(spark, folder, f"{folder}/imported")
+    folder = written(line, ",".join(reversed(SCHEMAS[table].names)))
+    with pytest.raises(Exception, match="(?i)header"):
+        text.import_csv(spark, folder, f"{folder}/imported")
+
+
 def test_inferred_csv_scan(spark, odd):
     path = f"{_scratch()}/shifts_csv"
     text.write_csv(read_table(spark, odd, "shifts"), path)
