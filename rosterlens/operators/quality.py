@@ -17,9 +17,13 @@ from pyspark.sql import types as T
 
 from rosterlens.model import COLUMN_WIDTHS, FOREIGN_KEYS, PRIMARY_KEYS, ROSTER_TABLES, Roster
 from rosterlens.operators.enrich import MASTER_COLUMNS, MASTER_SQL
+from rosterlens.operators.percentiles import exact_percentiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
+# Aggregates of a numeric column in its profile: short name, column of the profile.
+MEASURES = (("n", "count"), ("m", "mean"), ("s", "std"), ("lo", "min"), ("hi", "max"))
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -244,9 +248,8 @@ def describe_all(df: DataFrame) -> DataFrame:
     Other columns: count, number of distinct values, the most frequent value
     as text (smallest on a tie) and its frequency.
 
-    Quartiles are exact; their state holds each distinct value of a column
-    once, and roster measures have small value domains (hours, patients,
-    rates, years). An empty table still gives one row per column.
+    Quartiles are exact however many distinct values a column has (see
+    ``percentiles``). An empty table still gives one row per column.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
     other = [f.name for f in df.schema.fields if f.name not in numeric]
@@ -262,29 +265,24 @@ def describe_all(df: DataFrame) -> DataFrame:
                 F.stddev_samp(x).alias(f"s{i}"),
                 F.min(x).alias(f"lo{i}"),
                 F.max(x).alias(f"hi{i}"),
-                F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             ]
-        one = df.agg(*aggs)
+        measures = [
+            F.struct(F.lit(c).alias("column_name"), *(F.col(f"{m}{i}").alias(name) for m, name in MEASURES)) for i, c in enumerate(numeric)
+        ]
+        spread = _rows_from_one(df.agg(*aggs), measures)
+        quartiles = exact_percentiles(df, numeric, (0.25, 0.5, 0.75))
         frames.append(
-            _rows_from_one(
-                one,
-                [
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"n{i}").alias("count"),
-                        F.col(f"m{i}").alias("mean"),
-                        F.col(f"s{i}").alias("std"),
-                        F.col(f"lo{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("q25"),
-                        F.col(f"q{i}")[1].alias("q50"),
-                        F.col(f"q{i}")[2].alias("q75"),
-                        F.col(f"hi{i}").alias("max"),
-                        F.lit(None).cast("long").alias("unique"),
-                        F.lit(None).cast("string").alias("top"),
-                        F.lit(None).cast("long").alias("freq"),
-                    )
-                    for i, c in enumerate(numeric)
-                ],
+            spread.join(quartiles, "column_name", "left").select(
+                "column_name",
+                "count",
+                "mean",
+                "std",
+                "min",
+                *(F.col("percentiles")[k].alias(q) for k, q in enumerate(("q25", "q50", "q75"))),
+                "max",
+                F.lit(None).cast("long").alias("unique"),
+                F.lit(None).cast("string").alias("top"),
+                F.lit(None).cast("long").alias("freq"),
             )
         )
     if other:

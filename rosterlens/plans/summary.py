@@ -236,6 +236,10 @@ def shift_gap_vs_overtime(r: Roster) -> DataFrame:
     One pass: slots carry both their present headcount and the overtime of
     all their rows, so overtime (absences included, no department needed) and
     the gap (present rows of known departments) come from the same aggregate.
+
+    Assignments without a shift type form a group of their own: its row has a
+    NULL ``shift_type`` and comes last. A type has a row only if someone of a
+    known department was present in it.
     """
     present = F.coalesce(~F.col("absent_flag"), F.lit(False))
     slots = (
