@@ -4,7 +4,8 @@ Every function takes ``(spark, roster_dir)``, so a scheduler or notebook can
 run any report by name against a folder of stored tables
 (``<roster_dir>/<table>.parquet``). Jobs that store tables write under a new
 run folder inside the cluster's shared work folder (``spark.checkpoint.dir``)
-and return what they read back.
+and return what they read back. Jobs that maintain a table take its folder as
+``table_dir``: the first run starts the table there, later runs go on with it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.model import SHIFT_COLUMNS, Roster, read_table, table_path
+from rosterlens.model import Roster, read_table, table_path
 from rosterlens.operators import (
     absenteeism,
     contracts,
@@ -313,10 +314,10 @@ def dashboard_cube(spark: SparkSession, roster_dir: str) -> DataFrame:
 # Corrections and record history
 
 
-def shift_corrections_merge(spark: SparkSession, roster_dir: str) -> DataFrame:
+def shift_corrections_merge(spark: SparkSession, roster_dir: str, table_dir: str | None = None) -> DataFrame:
     r = _roster(spark, roster_dir)
     messages = read_table(spark, roster_dir, "shift_corrections")
-    return corrections.merge_corrections(r, messages, f"{run_dir(spark, 'shift_corrections_merge')}/shifts")
+    return corrections.merge_corrections(r, messages, table_dir or run_dir(spark, "shift_corrections_merge"))
 
 
 def dept_understaffing_corrected(spark: SparkSession, roster_dir: str) -> DataFrame:
@@ -325,10 +326,10 @@ def dept_understaffing_corrected(spark: SparkSession, roster_dir: str) -> DataFr
     return staffing.dept_understaffing(corrections.corrected_roster(r, messages, (*staffing.SLOT_KEYS, "absent_flag")))
 
 
-def staff_upsert(spark: SparkSession, roster_dir: str) -> DataFrame:
+def staff_upsert(spark: SparkSession, roster_dir: str, table_dir: str | None = None) -> DataFrame:
     staff = read_table(spark, roster_dir, "staff")
     updates = read_table(spark, roster_dir, "staff_updates")
-    return staff_versions.store_upserted_staff(staff, updates, f"{run_dir(spark, 'staff_upsert')}/staff")
+    return staff_versions.upsert_staff(staff, updates, table_dir or run_dir(spark, "staff_upsert"))
 
 
 def staff_history(spark: SparkSession, roster_dir: str) -> DataFrame:
@@ -369,19 +370,18 @@ def sql_views(spark: SparkSession, roster_dir: str) -> DataFrame:
 # Streams
 
 
-def shift_corrections_stream(spark: SparkSession, roster_dir: str) -> DataFrame:
-    """Consume the correction messages stored under ``roster_dir`` as a stream, then publish the table."""
-    state = run_dir(spark, "shift_corrections_stream")
+def shift_corrections_stream(spark: SparkSession, roster_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Consume the correction messages stored under ``roster_dir`` as a stream that keeps the assignment table current."""
+    folder = table_dir or run_dir(spark, "shift_corrections_stream")
     messages = correction_stream.read_corrections_stream(spark, stream_path(table_path(roster_dir, "shift_corrections")))
-    correction_stream.start_corrections_stream(messages, state).awaitTermination()
-    r = _roster(spark, roster_dir)
-    return correction_stream.materialize(spark, r.distinct_shifts(*SHIFT_COLUMNS), state, "current")
+    correction_stream.start_corrections_stream(messages, _roster(spark, roster_dir).shifts, folder).awaitTermination()
+    return corrections.current_shifts(spark, f"{folder}/shifts")
 
 
-def slot_staffing_stream(spark: SparkSession, roster_dir: str) -> DataFrame:
-    """Consume the assignments stored under ``roster_dir`` as a stream of slot headcounts."""
-    state = run_dir(spark, "slot_staffing_stream")
+def slot_staffing_stream(spark: SparkSession, roster_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Consume the assignments stored under ``roster_dir`` as a stream that keeps the slot headcounts current."""
+    folder = table_dir or run_dir(spark, "slot_staffing_stream")
     assignments = slot_stream.read_assignment_stream(spark, stream_path(table_path(roster_dir, "shifts")))
     department = read_table(spark, roster_dir, "department")
-    slot_stream.start_slot_stream(assignments, department, state).awaitTermination()
-    return slot_stream.read_slots(spark, state)
+    slot_stream.start_slot_stream(assignments, department, folder).awaitTermination()
+    return slot_stream.read_slots(spark, folder)

@@ -11,12 +11,12 @@ shift before the shuffle, however many messages one shift receives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.model import SHIFT_COLUMNS, Roster
 from rosterlens.operators.staffing import DEPT_UNDERSTAFFING_SQL
-from rosterlens.sources.storage import write_table
+from rosterlens.sources.keyed_table import KeyedTable
 
 VALUE_COLUMNS = SHIFT_COLUMNS[1:]
 
@@ -49,14 +49,38 @@ def corrected_roster(r: Roster, corrections: DataFrame, columns: tuple[str, ...]
     return r.with_shifts(fixed, shifts_distinct=True)
 
 
-def merge_corrections(r: Roster, corrections: DataFrame, target: str) -> DataFrame:
-    """Write the corrected assignment table to a new ``target`` and return it read back.
+def shifts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The maintained assignment table in ``folder``: per shift its deciding message, deletions included.
 
-    Re-delivered messages leave the result unchanged; a rerun after a stop
-    writes the same table to a new target.
+    Keeping each shift's ``recorded_at`` lets a message that arrives months
+    late be judged against the one it would replace.
     """
-    write_table(corrected_roster(r, corrections).shifts, target)
-    return r.shifts.sparkSession.read.schema(r.shifts.schema).parquet(target)
+    return KeyedTable(spark, folder, ("shift_id",), ("recorded_at", "correction_id"))
+
+
+def as_messages(shifts: DataFrame) -> DataFrame:
+    """Stored assignments as messages that any correction outranks."""
+    never = {"recorded_at": F.lit(None).cast("timestamp"), "correction_id": F.lit(None).cast("long"), "op": F.lit("upsert")}
+    return shifts.select("shift_id", *(value.alias(name) for name, value in never.items()), *VALUE_COLUMNS)
+
+
+def current_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The assignments in the maintained table at this moment, one row per shift_id."""
+    return shifts_table(spark, folder).current().filter(F.col("op") == "upsert").select(*SHIFT_COLUMNS)
+
+
+def merge_corrections(r: Roster, corrections: DataFrame, folder: str) -> DataFrame:
+    """Merge correction messages into the maintained assignment table in ``folder`` and return the table.
+
+    The first merge starts the table from the roster's assignments; later ones
+    go on from what is stored. Messages can come in any order, in any number
+    of merges and more than once: the table is the same.
+    """
+    spark = r.shifts.sparkSession
+    table = shifts_table(spark, folder)
+    messages = corrections.select("shift_id", "recorded_at", "correction_id", "op", *VALUE_COLUMNS)
+    table.merge(messages if table.exists() else as_messages(r.shifts).unionByName(messages))
+    return current_shifts(spark, folder)
 
 
 SHIFT_CORRECTIONS_MERGE_SQL = """

@@ -14,37 +14,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.model import STAFF_COLUMNS, Roster
+from rosterlens.sources.keyed_table import KeyedTable
 from rosterlens.sources.storage import write_table
 
 RECORD_COLUMNS = STAFF_COLUMNS[1:]
 
 
-def upsert_staff(staff: DataFrame, updates: DataFrame) -> DataFrame:
-    """The staff table brought up to date: the winning update replaces or adds each record.
+def staff_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The maintained staff table in ``folder``: each person's record with the dates that decide which one is latest."""
+    return KeyedTable(spark, folder, ("staff_id",), ("effective_date", "updated_at"))
+
+
+def upsert_staff(staff: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
+    """Merge the payroll change feed into the maintained staff table in ``folder`` and return the table.
 
     The winner per staff_id has the latest effective_date, then the latest
-    updated_at. Stored rows and updates meet in one aggregate in which an
-    update always outranks the stored row.
+    updated_at; any update outranks the stored row. The first merge starts the
+    table from ``staff``, later ones go on from what is stored, and applying a
+    feed again, whole or in part, changes nothing.
     """
-    stored = staff.select(
-        "staff_id",
-        F.struct(
-            F.lit(0).alias("rank"),
-            F.lit(None).cast("date").alias("effective_date"),
-            F.lit(None).cast("timestamp").alias("updated_at"),
-            *RECORD_COLUMNS,
-        ).alias("v"),
-    )
-    changed = updates.select(
-        "staff_id",
-        F.struct(F.lit(1).alias("rank"), "effective_date", "updated_at", *RECORD_COLUMNS).alias("v"),
-    )
-    return (
-        stored.unionByName(changed)
-        .groupBy("staff_id")
-        .agg(F.max("v").alias("v"))
-        .select("staff_id", *[F.col(f"v.{c}").alias(c) for c in RECORD_COLUMNS])
-    )
+    table = staff_table(staff.sparkSession, folder)
+    changes = updates.select("staff_id", "effective_date", "updated_at", *RECORD_COLUMNS)
+    if not table.exists():
+        undated = {"effective_date": F.lit(None).cast("date"), "updated_at": F.lit(None).cast("timestamp")}
+        changes = staff.select("staff_id", *(value.alias(name) for name, value in undated.items()), *RECORD_COLUMNS).unionByName(changes)
+    table.merge(changes)
+    return table.current().select(*STAFF_COLUMNS)
 
 
 def staff_versions(staff: DataFrame, updates: DataFrame) -> DataFrame:
@@ -126,12 +121,6 @@ def dept_overtime_cost_effective_rate(r: Roster, updates: DataFrame) -> DataFram
     )
 
 
-def store_upserted_staff(staff: DataFrame, updates: DataFrame, target: str) -> DataFrame:
-    """Write the updated staff table to ``target`` and return it read back."""
-    write_table(upsert_staff(staff, updates), target)
-    return staff.sparkSession.read.schema(staff.schema).parquet(target)
-
-
 def store_staff_history(staff: DataFrame, updates: DataFrame, target: str) -> DataFrame:
     """Write the dated record history to ``target`` and return it read back."""
     history = staff_versions(staff, updates)

@@ -1,16 +1,12 @@
 """Keep the assignment table current from a stream of correction messages.
 
-Each micro-batch reduces its messages to the winning one per shift (latest
-``recorded_at``, then larger ``correction_id``) and appends them to the
-winners log in a new folder. The stream's checkpoint records which input has
-been consumed, so a restart loses no message. Because "winner" is a maximum,
-the winner over the whole log is the winner over all messages, whatever
-order they arrived in: a message recorded before the current winner but
-delivered later never replaces it, and a batch replayed after a failure (or
-a partly written attempt) only repeats winners already counted.
-
-The current table is the stored assignments with the log's winners applied;
-``materialize`` writes it as a new table once the stream has caught up.
+Every micro-batch adds its messages to the maintained assignment table, which
+readers find whole and up to date at one place after each batch. The stream's
+checkpoint records which input has been consumed, so a restart loses no
+message. The table keeps the winning message per shift (latest
+``recorded_at``, then larger ``correction_id``), so a batch replayed after a
+failure changes nothing, and a message recorded before the current winner but
+delivered later never replaces it.
 """
 
 from __future__ import annotations
@@ -19,50 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.model import SHIFT_CORRECTIONS_SCHEMA
-from rosterlens.plans.corrections import apply_corrections, winning_corrections
-from rosterlens.sources.storage import new_name, write_table
-
-
-def _winners_path(state_dir: str) -> str:
-    return f"{state_dir}/winners"
+from rosterlens.plans.corrections import VALUE_COLUMNS, as_messages, shifts_table
 
 
 def start_corrections_stream(
-    messages: DataFrame, state_dir: str, available_now: bool = True, processing_time: str | None = None
+    messages: DataFrame, shifts: DataFrame, folder: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start recording winning corrections from a streaming DataFrame of messages.
+    """Start applying a streaming DataFrame of messages to the maintained table in ``folder``.
 
-    ``state_dir`` holds the winners log and the stream checkpoint; reuse it
-    to resume. With ``available_now`` the query processes what has arrived
-    and stops; otherwise it runs on a ``processing_time`` trigger.
+    A new table starts from ``shifts``; an existing one is resumed, with the
+    stream's checkpoint beside it. With ``available_now`` the query processes
+    what has arrived and stops; otherwise it runs on a ``processing_time``
+    trigger. Read the table with ``plans.corrections.current_shifts``.
     """
-    spark = messages.sparkSession
-    empty = spark.createDataFrame([], winning_corrections(spark.createDataFrame([], SHIFT_CORRECTIONS_SCHEMA)).schema)
-    # An empty part keeps the log readable before the first batch lands.
-    write_table(empty, f"{_winners_path(state_dir)}/part={new_name()}")
+    table = shifts_table(messages.sparkSession, f"{folder}/shifts")
+    if not table.exists():
+        table.merge(as_messages(shifts))
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_table(winning_corrections(batch), f"{_winners_path(state_dir)}/part={batch_id:012d}-{new_name()}")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch.select("shift_id", "recorded_at", "correction_id", "op", *VALUE_COLUMNS))
 
-    writer = messages.writeStream.foreachBatch(record).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def current_shifts(spark: SparkSession, shifts: DataFrame, state_dir: str) -> DataFrame:
-    """Stored assignments (one row per shift_id) with every recorded winner applied."""
-    log = spark.read.parquet(_winners_path(state_dir)).drop("part")
-    return apply_corrections(shifts, log)
-
-
-def materialize(spark: SparkSession, shifts: DataFrame, state_dir: str, version: str) -> DataFrame:
-    """Write the current assignment table as a new ``<state_dir>/shifts/<version>`` and return it read back."""
-    target = f"{state_dir}/shifts/{version}"
-    current = current_shifts(spark, shifts, state_dir)
-    write_table(current, target)
-    return spark.read.schema(current.schema).parquet(target)
-
-
 def read_corrections_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Correction messages arriving as Parquet files at ``path``, a folder or a pattern, read as a stream."""
     reader = spark.readStream.schema(SHIFT_CORRECTIONS_SCHEMA)

@@ -5,11 +5,11 @@ Re-sent copies are dropped by a streaming deduplication on ``shift_id``
 keeps them on disk). Present rows are joined to the fixed department
 table and counted per slot in a streaming aggregate whose state is one row
 per slot. In update mode each micro-batch emits only the slots it changed,
-with their new headcount; they are appended to the slot log in a new folder
-tagged with the batch id. The current table keeps, for each slot, the row
-of the latest batch. The checkpoint makes a restart resume without losing
-or double counting rows, and a replayed batch only repeats rows it already
-wrote.
+with their new headcount; these go into the maintained slot table, which keeps
+each slot's headcount of the latest batch and which readers find whole and up
+to date at one place after every batch. The checkpoint makes a restart resume
+without losing or double counting rows, and a replayed batch only repeats
+headcounts it already wrote.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.model import SHIFTS_SCHEMA
-from rosterlens.sources.storage import new_name, write_table
+from rosterlens.sources.keyed_table import KeyedTable
 
 SLOT_COLUMNS = ("dept_id", "dept_name", "shift_date", "shift_type", "required_staff_per_shift")
 
@@ -35,8 +35,9 @@ def slot_counts(assignments: DataFrame, department: DataFrame) -> DataFrame:
     return present.join(dept, "dept_id").groupBy(*SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("actual_staff"))
 
 
-def _log_path(state_dir: str) -> str:
-    return f"{state_dir}/slot_log"
+def slots_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The maintained slot table: per slot, the headcount written by the latest batch."""
+    return KeyedTable(spark, f"{state_dir}/slots", SLOT_COLUMNS, ("batch_id",))
 
 
 def start_slot_stream(
@@ -46,19 +47,15 @@ def start_slot_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the slot log under ``state_dir`` from a streaming DataFrame of assignments."""
+    """Start maintaining the slot table under ``state_dir`` from a streaming DataFrame of assignments."""
     spark = assignments.sparkSession
-    empty = spark.createDataFrame([], slot_counts(assignments, department).schema).withColumn(
-        "batch_id", F.lit(-1).cast("long")
-    )
-    # An empty part keeps the log readable before the first batch lands.
-    write_table(empty, f"{_log_path(state_dir)}/part={new_name()}")
+    table = slots_table(spark, state_dir)
+    if not table.exists():  # readers find an empty table before the first batch lands
+        counts = slot_counts(assignments, department).schema
+        table.merge(spark.createDataFrame([], counts).withColumn("batch_id", F.lit(-1).cast("long")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-            f"{_log_path(state_dir)}/part={batch_id:012d}-{new_name()}",
-        )
+        table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     writer = (
         slot_counts(assignments, department)
@@ -77,13 +74,8 @@ def start_slot_stream(
 
 
 def read_slots(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current slot table: per slot, the headcount written by the latest batch."""
-    log = spark.read.parquet(_log_path(state_dir)).drop("part")
-    return (
-        log.groupBy(*SLOT_COLUMNS)
-        .agg(F.max_by("actual_staff", "batch_id").alias("actual_staff"))
-        .select(*SLOT_COLUMNS, "actual_staff")
-    )
+    """The slot table as of the last finished batch."""
+    return slots_table(spark, state_dir).current().select(*SLOT_COLUMNS, "actual_staff")
 
 
 def read_assignment_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ import pytest
 from roster_rows import assert_same_rows, duck_rows, sorted_rows, spark_rows
 from pyspark.sql import functions as F
 
-from rosterlens.model import SCHEMAS, SHIFT_COLUMNS, Roster, read_table
+from rosterlens.model import SCHEMAS, Roster, read_table
 from rosterlens import jobs
 from rosterlens.operators import enrich, quality, staffing
 from rosterlens.plans import corrections, staff_versions
 from rosterlens.sources import catalog, curate, text
+from rosterlens.sources.keyed_table import MERGE_AFTER, KeyedTable
 from rosterlens.streaming import corrections as correction_stream
 from rosterlens.streaming import slots as slot_stream
 
@@ -35,9 +36,33 @@ def test_corrections_merge_matches_sql_and_is_idempotent(spark, odd):
     # Re-delivered messages in another order change nothing; a rerun gives the same table.
     again = corrections.merge_corrections(r, messages.unionByName(messages).orderBy(F.rand(7)), f"{_scratch()}/shifts")
     _same(merged, again)
-    # A stored table is never replaced.
-    with pytest.raises(Exception):
-        corrections.merge_corrections(r, messages, target)
+    # Merging into the merged table changes nothing, and what earlier readers hold stays.
+    _same(corrections.merge_corrections(r, messages.filter("correction_id % 2 = 0"), target), merged)
+    _same(corrections.current_shifts(spark, target), again)
+
+
+def test_corrections_merge_in_any_number_of_runs(spark, odd):
+    r, target = Roster.load(spark, odd), f"{_scratch()}/shifts"
+    messages = read_table(spark, odd, "shift_corrections")
+    for part in (2, 0, 1):  # later messages first
+        merged = corrections.merge_corrections(r, messages.filter(F.floor(F.col("correction_id") / 1000) % 3 == part), target)
+    assert_same_rows(merged, odd, corrections.SHIFT_CORRECTIONS_MERGE_SQL)
+
+
+def test_maintained_table_is_whole_after_every_change(spark):
+    table = KeyedTable(spark, f"{_scratch()}/numbers", ("k",), ("at",))
+    assert not table.exists()
+    expected = {}
+    for step in range(MERGE_AFTER + 4):
+        rows = [(None, step, f"s{step}"), (step % 5, 100 - step, f"s{step}"), (step % 5, 100 - step, f"s{step}")]
+        table.append(spark.createDataFrame(rows, "k int, at int, v string"))
+        for k, at, v in rows:
+            expected[k] = max(expected.get(k, (at, v)), (at, v))
+        # A change whose writer stopped before its log entry does not count.
+        spark.createDataFrame([(7, 7, "lost")], "k int, at int, v string").write.parquet(f"{table.folder}/parts/lost{step}")
+        assert {r.k: (r["at"], r.v) for r in table.current().collect()} == expected
+    epoch, parts = table._epoch()
+    assert epoch == 1 and len(parts) == 4
 
 
 def test_corrected_understaffing_matches_sql(spark, odd):
@@ -69,16 +94,17 @@ def test_corrections_stream_survives_a_restart(spark, odd):
     # The newest messages land first and older ones arrive after a restart, so late messages are exercised.
     for path in staged[2:]:
         spark.read.parquet(path).write.mode("append").parquet(landing)
+    shifts = read_table(spark, odd, "shifts")
     stream = correction_stream.read_corrections_stream(spark, landing, max_files=1)
-    correction_stream.start_corrections_stream(stream, state).awaitTermination()
+    correction_stream.start_corrections_stream(stream, shifts, state).awaitTermination()
+    # Readers find the table with all messages so far.
+    late = messages.join(spark.read.parquet(landing).select("correction_id").distinct(), "correction_id", "left_semi")
+    _same(corrections.current_shifts(spark, f"{state}/shifts"), corrections.apply_corrections(shifts.distinct(), late))
     for path in staged[:2]:
         spark.read.parquet(path).write.mode("append").parquet(landing)
     stream = correction_stream.read_corrections_stream(spark, landing, max_files=1)
-    correction_stream.start_corrections_stream(stream, state).awaitTermination()
-
-    r = Roster.load(spark, odd)
-    current = correction_stream.materialize(spark, r.distinct_shifts(*SHIFT_COLUMNS), state, "v1")
-    assert_same_rows(current, odd, corrections.SHIFT_CORRECTIONS_MERGE_SQL)
+    correction_stream.start_corrections_stream(stream, shifts.limit(0), state).awaitTermination()
+    assert_same_rows(corrections.current_shifts(spark, f"{state}/shifts"), odd, corrections.SHIFT_CORRECTIONS_MERGE_SQL)
 
 
 def test_slot_stream_survives_a_restart_and_counts_copies_once(spark, odd):
@@ -101,10 +127,11 @@ def test_staff_upsert_and_history(spark, odd):
     staff = read_table(spark, odd, "staff")
     updates = read_table(spark, odd, "staff_updates")
     work = _scratch()
-    upserted = staff_versions.store_upserted_staff(staff, updates, f"{work}/staff")
+    upserted = staff_versions.upsert_staff(staff, updates, f"{work}/staff")
     assert_same_rows(upserted, odd, staff_versions.STAFF_UPSERT_SQL)
-    # Applying the feed to its own result changes nothing.
-    _same(staff_versions.upsert_staff(upserted, updates), upserted)
+    # Applying the feed to its own result changes nothing, in the same table or in a new one.
+    _same(staff_versions.upsert_staff(staff, updates.limit(50), f"{work}/staff"), upserted)
+    _same(staff_versions.upsert_staff(upserted, updates, f"{work}/again"), upserted)
     history = staff_versions.store_staff_history(staff, updates, f"{work}/history")
     assert_same_rows(history, odd, staff_versions.STAFF_HISTORY_SQL)
     current = history.filter("is_current").drop("valid_from", "valid_to", "is_current")
