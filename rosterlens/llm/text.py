@@ -29,11 +29,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def batches(frames: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
-    """Cut frames into runs of rows with about ``BATCH_CHARS`` characters; null texts become empty."""
+def batches(frames: Iterable[pd.DataFrame], column: str = "text", size: int = BATCH_CHARS) -> Iterator[pd.DataFrame]:
+    """Cut frames into runs of rows with about ``size`` characters; null texts become empty."""
     for frame in frames:
         frame = frame.assign(**{column: frame[column].fillna("")}).reset_index(drop=True)
-        run = np.cumsum(frame[column].str.len().to_numpy(np.int64)) // BATCH_CHARS
+        run = np.cumsum(frame[column].str.len().to_numpy(np.int64)) // size
         edges = np.flatnonzero(np.diff(run)) + 1
         for start, end in zip([0, *edges], [*edges, len(frame)]):
             if end > start:
