@@ -25,9 +25,10 @@ from rosterlens.operators import (
     ranking,
     rostering,
     staffing,
+    workforce,
     workload,
 )
-from rosterlens.plans import corrections, dashboard, staff_versions, summary
+from rosterlens.plans import corrections, dashboard, settlement, staff_versions, summary
 from rosterlens.sources import catalog, cleaning, curate, text
 from rosterlens.sources.storage import run_dir, stream_path
 from rosterlens.streaming import corrections as correction_stream
@@ -311,6 +312,26 @@ def dashboard_cube(spark: SparkSession, roster_dir: str) -> DataFrame:
     return dashboard.store_dashboard_cube(_roster(spark, roster_dir), f"{run_dir(spark, 'dashboard_cube')}/cube")
 
 
+# Norms, comparisons and pay
+
+
+def absence_after_overtime(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return workforce.absence_after_overtime(_roster(spark, roster_dir))
+
+
+def staff_productivity(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return workforce.staff_productivity(_roster(spark, roster_dir))
+
+
+def staffing_norms(spark: SparkSession, roster_dir: str) -> DataFrame:
+    return workforce.staffing_norms(_roster(spark, roster_dir))
+
+
+def pay_settlement(spark: SparkSession, roster_dir: str) -> DataFrame:
+    messages, updates = (read_table(spark, roster_dir, name) for name in ("shift_corrections", "staff_updates"))
+    return settlement.pay_settlement(_roster(spark, roster_dir), messages, updates)
+
+
 # Corrections and record history
 
 

@@ -10,8 +10,13 @@ from rosterlens.model import SHIFT_COLUMNS, STAFF_COLUMNS, Roster
 from rosterlens.sources.storage import write_table
 
 
-def clean_shifts(r: Roster) -> DataFrame:
-    """Assignments with standard shift types; of date and date key, one fills the other where it is NULL."""
+def clean_shifts(r: Roster, *columns: str) -> DataFrame:
+    """Assignments with standard shift types; of date and date key, one fills the other where it is NULL.
+
+    With ``columns``, only these are read and returned, beside ``shift_id``.
+    """
+    columns = ("shift_id", *columns) if columns else SHIFT_COLUMNS
+    dates = ("date_id", "shift_date") if {"date_id", "shift_date"} & {*columns} else ()
     keyed = F.when(F.col("date_id").rlike(r"^DT[0-9]{8}\z"), F.try_to_date(F.substring("date_id", 3, 8), "yyyyMMdd"))
     key = F.concat(F.lit("DT"), F.date_format("shift_date", "yyyyMMdd"))
     cleaned = {
@@ -19,7 +24,8 @@ def clean_shifts(r: Roster) -> DataFrame:
         "shift_date": F.coalesce("shift_date", keyed),
         "shift_type": standard_label("shift_type", SHIFT_TYPES),
     }
-    return r.distinct_shifts(*SHIFT_COLUMNS).select(*[cleaned.get(c, F.col(c)).alias(c) for c in SHIFT_COLUMNS])
+    rows = r.distinct_shifts(*dict.fromkeys((*columns, *dates)))
+    return rows.select(*[cleaned[c].alias(c) if c in cleaned else c for c in columns])
 
 
 def clean_staff(r: Roster) -> DataFrame:

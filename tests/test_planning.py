@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from roster_rows import assert_same_rows, data_dir, roster, sorted_rows, spark_rows
 
 from rosterlens import jobs
-from rosterlens.operators import overtime_limits, rostering
+from rosterlens.operators import overtime_limits, rostering, workforce
 from rosterlens.operators.forecast import CUTOFF, absence_forecast
-from rosterlens.plans import dashboard
+from rosterlens.plans import dashboard, settlement
 from rosterlens.sources import cleaning
 
 CASES = [
@@ -20,6 +20,10 @@ CASES = [
     (jobs.redeployment_plan, rostering.REDEPLOYMENT_PLAN_SQL),
     (jobs.back_to_back_shifts, rostering.BACK_TO_BACK_SHIFTS_SQL),
     (jobs.overtime_threshold_breaches, overtime_limits.OVERTIME_THRESHOLD_BREACHES_SQL),
+    (jobs.absence_after_overtime, workforce.ABSENCE_AFTER_OVERTIME_SQL),
+    (jobs.staff_productivity, workforce.STAFF_PRODUCTIVITY_SQL),
+    (jobs.staffing_norms, workforce.STAFFING_NORMS_SQL),
+    (jobs.pay_settlement, settlement.PAY_SETTLEMENT_SQL),
 ]
 
 
