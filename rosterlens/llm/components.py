@@ -21,11 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.filter("a IS NOT NULL AND b IS NOT NULL")
     loops = links.filter("a = b").select(F.col("a").alias("node")).distinct()
     stars = links.filter("a <> b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    stars, before = stored(stars.distinct(), "links"), None
-    while (now := _signature(stars)) != before:
-        before = now
-        if now[0] == 0:
-            break
+    stars = stored(stars.distinct(), "links")
+    while not _settled(stars):
         stars = stored(_small_star(_large_star(stars)), "links")
     reached = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = stars.select(F.col("low").alias("node")).union(loops).distinct()
@@ -33,10 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reached.union(roots.select("node", F.col("node").alias("component")))
 
 
-def _signature(stars: DataFrame) -> tuple:
-    """Row count and order-free hash sum: equal for two passes only when nothing was rewired."""
-    total = F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))
-    return tuple(stars.agg(F.count("*"), total).first())
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked to that one alone."""
+    ends = F.inline(F.array(*(F.struct(F.col(end).alias("node"), F.lit(above).alias("above")) for end, above in (("high", 1), ("low", 0)))))
+    ups = stars.select(ends).groupBy("node").agg(F.sum("above").alias("ups"), F.min("above").alias("root"))
+    return ups.filter("ups > 1 OR (ups = 1 AND root = 0)").isEmpty()
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

@@ -26,8 +26,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 4 slots find a pair at similarity 0.8 with probability 1 - 3e-6.
 BANDS, BAND_SLOTS = 24, 4
-#: Passes that compare each bucket with its most central text before all pairs that remain are compared.
-CENTRE_PASSES = 2
 #: Pairs in buckets of so many texts are listed one by one; larger buckets are compared block against block.
 SMALL_BUCKET = 16
 #: A block holds about so many texts and characters at most.
@@ -125,6 +123,14 @@ def _with_centres(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     return led, apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
 
 
+def _joined_so_far(links: DataFrame) -> DataFrame:
+    """The smallest text within two links of each linked one; texts that share it are certainly in one class."""
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("near")).union(links.select(F.col("b"), F.col("a")))
+    lowest = both.groupBy("id").agg(F.least(F.min("near"), F.col("id")).alias("low"))
+    further = both.join(dealt_anew(lowest.withColumnRenamed("id", "near")), "near")
+    return further.groupBy("id").agg(F.min("low").alias("class"))
+
+
 def _block_links(similarity: float):
     """Links that join the alike texts of two blocks; every pair is compared, on its full multisets."""
 
@@ -217,30 +223,16 @@ def near_duplicates(
     waiting = stored(mates.select("id", "bucket").join(central, "id"), "buckets")
     needed = stored(source.select("id", "text").join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    waiting = waiting.withColumn("class", F.col("id"))
-    links, classes = None, None
-    for turn in range(CENTRE_PASSES + 1):
-        if waiting.isEmpty():
-            break
-        if turn < CENTRE_PASSES:
-            led, pairs = _with_centres(waiting)
-            found = _alike(pairs.distinct(), needed, similarity)
-        else:
-            found = _remaining_links(waiting, needed, similarity)
-        found = stored(found, "near-links")
-        links = found if links is None else links.union(found)
-        if classes is None or not found.isEmpty():
-            classes = stored(connected_components(links).withColumnRenamed("node", "id"), "classes")
-        if turn < CENTRE_PASSES:
-            waiting = led.select("id", "bucket", "central").join(classes, "id", "left")
-            waiting = stored(waiting.select("id", "bucket", "central", F.coalesce("component", "id").alias("class")), "buckets")
-            mixed = waiting.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-            waiting = stored(waiting.join(dealt_anew(mixed.select("bucket")), "bucket"), "buckets")
+    led, pairs = _with_centres(waiting.withColumn("class", F.col("id")))
+    links = stored(_alike(pairs.distinct(), needed, similarity), "near-links")
+    waiting = led.select("id", "bucket").join(dealt_anew(_joined_so_far(links)), "id", "left")
+    waiting = stored(waiting.select("id", "bucket", F.coalesce("class", "id").alias("class")), "buckets")
+    mixed = waiting.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    waiting = stored(waiting.join(dealt_anew(mixed.select("bucket")), "bucket"), "buckets")
+    links = stored(links.union(_remaining_links(waiting, needed, similarity)), "near-links")
+    classes = connected_components(links).withColumnRenamed("node", "id")
     members = texts.select("text_key", "id")
-    if classes is not None:
-        members = members.join(classes, "id", "left").select("text_key", F.coalesce("component", "id").alias("class_id"))
-    else:
-        members = members.select("text_key", F.col("id").alias("class_id"))
+    members = members.join(classes, "id", "left").select("text_key", F.coalesce("component", "id").alias("class_id"))
     labelled = rows.select("id", "text_key").join(dealt_anew(members), "text_key", "left")
     return labelled.select(
         F.col("id").alias(id_column), "class_id", F.coalesce(F.col("id") == F.col("class_id"), F.lit(False)).alias("kept")
