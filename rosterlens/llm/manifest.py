@@ -130,7 +130,8 @@ def merkle_proofs(leaves: DataFrame, group_column: str, order_column: str, diges
     rows = leaves.select(
         tree.alias("tree"), F.col(order_column).alias("key"), F.col(digest_column).alias("digest"), F.struct(*kept).alias("row")
     )
-    families = stored(_families(_placed(rows, "key", "digest"), "row"), "manifest-leaves")
+    rows = stored(rows, "manifest-leaves")  # sorting reads them twice, and digests may be costly
+    families = stored(_families(_placed(rows, "key", "digest"), "row"), "manifest-level")
     links, subroots, height = _climb(_parents(families, 1), 1)
     tops = subroots.select(F.lit(_ROOT).alias("tree"), F.col("tree").alias("name"), "node", "digest")
     upper, top, more = _climb(_placed(tops, "name").select("node", "tree", "place", "n", "digest"), 0)
