@@ -78,14 +78,18 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The second half of each text is replaced by the start of the next one, in
     descending order of ids; after the last document comes the first. The
     documents are dealt to ranges of ids, and each range also gets the first
-    document of the range after it, so texts move once.
+    document of the range after it, so texts move once. A single document is
+    followed by itself; a null text is read as empty.
     """
     documents = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = documents.select(F.col("doc_id").cast("double").alias("number"))
-    bounds = sorted(set(ids.approxQuantile("number", [k / ranges for k in range(1, ranges)], 0.2 / ranges)))
-    cut = Bucketizer(splits=[-float("inf"), *bounds, float("inf")], inputCol="number", outputCol="range")
-    dealt = cut.transform(documents.withColumn("number", F.col("doc_id").cast("double"))).drop("number")
+    dealt = documents.withColumn("number", F.col("doc_id").cast("double"))
+    bounds = dealt.approxQuantile("number", [k / ranges for k in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    if bounds:
+        splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
+        dealt = Bucketizer(splits=splits, inputCol="number", outputCol="range").transform(dealt).drop("number")
+    else:  # no documents, or one range
+        dealt = dealt.withColumn("range", F.lit(0.0)).drop("number")
     heads = dealt.groupBy("range").agg(F.max("doc_id").alias("doc_id")).orderBy(F.desc("range")).collect()  # one row per range
     before = [(heads[k]["doc_id"], heads[k - 1]["range"]) for k in range(len(heads))]
     guests = spark.createDataFrame(before, "doc_id long, range double")
