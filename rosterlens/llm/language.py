@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.llm.text import batches, code_points
+from rosterlens.llm.text import batches, code_points, only_model
 
 #: The labelled sample of a language: so many lines, of each so many characters at most.
 SAMPLE_LINES, SAMPLE_CHARS = 200, 400
@@ -131,7 +131,6 @@ class CrossParser:
         return found, np.bincount(text, letters > 0, len(texts))
 
 
-@lru_cache(maxsize=1)  # Spark reuses its Python workers: older samples must not pile up in them
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
@@ -154,7 +153,7 @@ def language_of(text: Column, samples: dict[str, str]) -> Column:
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         parts = [pd.DataFrame({"lang_pred": pd.Series(dtype=object), "score": pd.Series(dtype=float)})]
-        parser = _parser(frozen) if frozen else None
+        parser = only_model(_parser, frozen) if frozen else None
         for frame in batches([texts.to_frame("text")]):
             if parser is None:
                 parts.append(frame[[]].assign(lang_pred=UNDETERMINED, score=0.0))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.storage import stored
-from rosterlens.llm.text import batches, mix, salt
+from rosterlens.llm.text import batches, mix, only_model, salt
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -90,11 +90,6 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@cache
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     """The place on the Hilbert curve of each row of integer coordinates below ``2**bits``."""
     x = cells.astype(np.int64).T.copy()
@@ -141,8 +136,9 @@ def curve_places(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _pieces(tokenizer_path: str):
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokenizer = only_model(WordTokenizer, tokenizer_path)
         for frame in batches(frames):
-            encoded = [_tokenizer(tokenizer_path).encode(text) + end for text in frame["text"]]
+            encoded = [tokenizer.encode(text) + end for text in frame["text"]]
             tokens = np.array([len(ids) // 4 for ids in encoded])
             places = curve_places(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(tokens) - tokens)
             rows = [

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -17,6 +17,22 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+_kept: tuple = (None, None)
+
+
+def only_model(build: Callable, *args):
+    """``build(*args)``, kept until this Python process needs another model.
+
+    Spark reuses its Python workers for one operator after another; models of
+    earlier ones would pile up in them.
+    """
+    global _kept
+    if _kept[0] != (build.__qualname__, args):
+        _kept = (None, None)  # free the old one first
+        _kept = ((build.__qualname__, args), build(*args))
+    return _kept[1]
+
+
 def salt(k: int) -> np.uint64:
     """A constant that sets apart the ``k``-th use of one hash."""
     return np.uint64((k * 0x9E3779B97F4A7C15) % 2**64)
