@@ -23,16 +23,20 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter.
+    """Drop documents whose language cannot be told, and label the others that have no language yet.
 
-    Without any labelled document there is nothing to tell languages by, and only these are dropped too.
+    Null texts and texts without a letter go. Without any labelled document
+    there is nothing to tell languages by; only these go then too, and no
+    label is added. Repeated rows are judged one by one; no rows give none.
     """
     bound_batches(spark)
     samples = language_samples(docs)
     if not samples:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), samples)["lang_pred"].alias("found"))
-    return judged.filter(F.col("found") != UNDETERMINED).select("doc.*")
+    found = F.explode(F.array(language_of(F.col("text"), samples)["lang_pred"]))  # exploded, it is found once for both uses
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found") != UNDETERMINED)
+    labelled = F.coalesce("doc.lang", "found").alias("lang")
+    return judged.select(*(labelled if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
