@@ -10,10 +10,13 @@ Two change feeds sit beside it: ``staff_updates`` (payroll record changes) and
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rosterlens.functions.spread import spread
+
 SHIFT_COLUMNS = (
     "shift_id",
     "staff_id",
@@ -189,7 +192,12 @@ class Roster:
     def with_shifts(self, shifts: DataFrame, shifts_distinct: bool = False) -> Roster:
         return replace(self, shifts=shifts, shifts_distinct=shifts_distinct)
 
-    def distinct_shifts(self, *columns: str, where=None) -> DataFrame:
+    @cached_property
+    def shift_rows(self) -> int:
+        """Stored rows of the fact, copies included; for Parquet tables Spark takes it from the files' footers."""
+        return self.shifts.count()
+
+    def distinct_shifts(self, *columns: str, where=None, by: tuple[str, ...] = ("shift_id",)) -> DataFrame:
         """The fact with re-sent copies counted once, projected to ``columns``.
 
         Rows that share a shift_id are exact copies, so deduplicating the
@@ -197,8 +205,10 @@ class Roster:
         assignment while shuffling only the columns a report reads. ``where``
         is applied before the shuffle (copies agree on every column, so a row
         filter commutes with deduplication) and reaches the Parquet scan.
+        In a large fact, rows with equal ``by`` columns share a partition of
+        bounded size.
         """
         cols = ["shift_id"] + [c for c in columns if c != "shift_id"]
         df = self.shifts if where is None else self.shifts.filter(where)
         df = df.select(*cols)
-        return df if self.shifts_distinct else df.distinct()
+        return df if self.shifts_distinct else spread(df, self.shift_rows, *by).distinct()

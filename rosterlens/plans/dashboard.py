@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.measures import count_true
+from rosterlens.functions.spread import spread
 from rosterlens.model import Roster
 from rosterlens.sources.storage import write_table
 
@@ -15,6 +14,25 @@ from rosterlens.sources.storage import write_table
 DIMENSIONS = {"by_dept": "dept_name", "by_role": "role", "by_shift_type": "shift_type", "by_month": "month_start"}
 
 
+def _mark_firsts(cells: DataFrame, dims: list[str]) -> DataFrame:
+    """Add ``firsts``: a bit for each subset of the four ``dims``, set in each person's first row of a combination.
+
+    The bit's place is the subset's ``grouping_id``. The six orders have every
+    subset as a beginning, so that six sorts serve all 16.
+    """
+    a, b, c, d = dims
+    cells, done = cells.withColumn("firsts", F.lit(0)), set()
+    for order in ((a, b, c, d), (b, c, d, a), (c, d, a, b), (d, a, b, c), (a, c, b, d), (b, d, a, c)):
+        for n in range(len(order) + 1):
+            place = sum(1 << (len(dims) - 1 - i) for i, dim in enumerate(dims) if dim not in order[:n])
+            if place not in done:
+                done.add(place)
+                same = Window.partitionBy("staff_id", *order[:n]).orderBy(*order[n:], "dept_id")
+                first = F.when(F.row_number().over(same) == 1, 1 << place).otherwise(0)
+                cells = cells.withColumn("firsts", F.col("firsts") + first)
+    return cells
+
+
 def dashboard_cube(r: Roster) -> DataFrame:
     """Counts, people, patients and overtime for all subsets of department, role, shift type and month.
 
@@ -23,13 +41,14 @@ def dashboard_cube(r: Roster) -> DataFrame:
     even without assignments. Sums skip NULL terms.
 
     Assignments collapse to one row per person, department, shift type and
-    month before they meet ``staff`` and are spread over the 16 subsets. Each
-    subset is summed per person first, so that people are counted without a
-    list of them.
+    month before they meet ``staff``. A person counts once per subset and
+    combination: in the first of their rows that has it. With these firsts
+    marked, all rows collapse to one per combination of the four dimensions,
+    and only those few are spread over the 16 subsets.
     """
     columns = ("staff_id", "dept_id", "shift_date", "shift_type", "overtime_hrs", "patients_attended", "absent_flag")
     per_person = (
-        r.distinct_shifts(*columns)
+        r.distinct_shifts(*columns, by=("staff_id", "dept_id", "shift_type"))
         .groupBy("staff_id", "dept_id", "shift_type", F.trunc("shift_date", "month").alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("assignments"),
@@ -39,6 +58,8 @@ def dashboard_cube(r: Roster) -> DataFrame:
         )
     )
     flexible = F.when(F.col("contract_type").isin("Contract", "Part-Time"), F.col("assignments")).otherwise(0)
+    if not r.shifts_distinct:  # the sorts that follow hold a task's rows more than once
+        per_person = spread(per_person, 2 * r.shift_rows, "staff_id")
     cells = (
         per_person.join(r.staff.select("staff_id", "role", "contract_type", "hourly_rate"), "staff_id", "left")
         .join(r.department.select("dept_id", "dept_name"), "dept_id", "left")
@@ -48,17 +69,22 @@ def dashboard_cube(r: Roster) -> DataFrame:
     dims = list(DIMENSIONS.values())
     counts = ["assignments", "absent_assignments", "flexible_assignments"]
     sums = {"total_patients": "bigint", "total_overtime_hrs": "decimal(15,1)", "total_overtime_cost": "decimal(25,3)"}
-    subsets = [[*subset, "staff_id"] for n in range(len(dims) + 1) for subset in combinations(dims, n)]
-    people = cells.groupingSets(subsets, *dims, "staff_id").agg(
-        *[(F.grouping(c) == 0).alias(flag) for flag, c in DIMENSIONS.items()], *[F.sum(c).alias(c) for c in [*counts, *sums]]
+    people = [f"people_{k}" for k in range(2 ** len(dims))]
+    combined = _mark_firsts(cells, dims).groupBy(*dims).agg(
+        *[F.sum(c).alias(c) for c in [*counts, *sums]],
+        *[F.count_if(F.col("staff_id").isNotNull() & (F.col("firsts").bitwiseAND(1 << k) != 0)).alias(c) for k, c in enumerate(people)],
+    )
+    subsets = combined.cube(*dims).agg(
+        *[(F.grouping(c) == 0).alias(flag) for flag, c in DIMENSIONS.items()],
+        *[F.sum(c).alias(c) for c in [*counts, *sums]],
+        F.get(F.array(*map(F.sum, people)), F.grouping_id(*dims).cast("int")).alias("staff_count"),
     )
-    no_one = r.shifts.sparkSession.range(1).select(*[F.lit(False).alias(flag) for flag in DIMENSIONS], *[F.lit(0).alias(c) for c in counts])
+    no_one = r.shifts.sparkSession.range(1).select(*[F.lit(False).alias(flag) for flag in DIMENSIONS], *[F.lit(0).alias(c) for c in [*counts, "staff_count"]])
     cube = (
-        people.unionByName(no_one, allowMissingColumns=True)
+        subsets.unionByName(no_one, allowMissingColumns=True)
         .groupBy(*DIMENSIONS, *dims)
         .agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in counts],
-            F.count("staff_id").alias("staff_count"),
+            *[F.sum(c).cast("bigint").alias(c) for c in [*counts, "staff_count"]],
             *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()],
         )
     )
