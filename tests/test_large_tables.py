@@ -6,6 +6,7 @@ A low number of rows for one task makes a small roster count as large.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from rosterlens import jobs
 from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
 from rosterlens.plans import corrections, dashboard
+from rosterlens.sources import text
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,11 @@ def test_large_table_is_dealt_to_more_tasks(spark, small, monkeypatch, job, sql)
     monkeypatch.setattr(frame, "repartition", lambda df, n, *keys: dealt.append(n) or repartition(df, n, *keys))
     assert_same_rows(job(spark, small), small, sql)
     assert max(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_exported_text_files_have_a_bounded_number_of_rows(spark, small, monkeypatch, tmp_path):
+    monkeypatch.setattr(text, "_FILE_ROWS", 20)
+    path, r = f"{tmp_path}/master_csv", jobs._roster(spark, small)
+    assert text.export_master_csv(r, path).count() == r.shifts.count()
+    sizes = [spark.read.csv(f"{path}/{name}", header=True, multiLine=True).count() for name in os.listdir(path) if name.endswith(".csv")]
+    assert max(sizes) <= 20
