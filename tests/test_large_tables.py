@@ -49,6 +49,7 @@ def small(spark, tmp_path_factory):
 
 CASES = [
     (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    (jobs.dept_understaffing_corrected, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL),
 ]
 
 
