@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlens.functions.spread import TASK_ROWS, is_large, spread
 from rosterlens.model import COLUMN_WIDTHS, FOREIGN_KEYS, PRIMARY_KEYS, ROSTER_TABLES, Roster
 from rosterlens.operators.enrich import MASTER_COLUMNS, MASTER_SQL
 from rosterlens.operators.percentiles import exact_percentiles
@@ -240,6 +241,27 @@ def dept_shift_counts(r: Roster) -> DataFrame:
     )
 
 
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each column ``k`` holds each value ``v``, as text.
+
+    Each reading task counts its values before they are shuffled. That would
+    fill its memory with a large table's keys and names, so columns with very
+    many values are brought together by value first.
+    """
+    rows, many = df.count(), set()
+    if is_large(rows):
+        kinds = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+        many = {c for c in columns if kinds[c] > TASK_ROWS}
+    parts = []
+    if few := [c for c in columns if c not in many]:
+        cells = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in few])
+        parts.append(df.select(F.inline(cells)).groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
+    for c in sorted(many):
+        values = spread(df.select(F.col(c).cast("string").alias("v")), rows, "v").groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(values.select(F.lit(c).alias("k"), "v", "n"))
+    return _union_all(parts)
+
+
 def describe_all(df: DataFrame) -> DataFrame:
     """Profile every column of a table, one row per column.
 
@@ -286,12 +308,7 @@ def describe_all(df: DataFrame) -> DataFrame:
             )
         )
     if other:
-        cells = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in other])
-            ).alias("cell")
-        ).select("cell.k", "cell.v")
-        counts = cells.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+        counts = _value_counts(df, other)
         known = F.col("v").isNotNull()
         per_col = counts.groupBy("k").agg(
             F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("long").alias("count"),

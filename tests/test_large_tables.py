@@ -16,6 +16,7 @@ from roster_rows import assert_same_rows
 from rosterlens import jobs
 from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
+from rosterlens.operators import quality
 from rosterlens.plans import corrections, dashboard
 from rosterlens.sources import text
 
@@ -50,6 +51,7 @@ def small(spark, tmp_path_factory):
 CASES = [
     (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
     (jobs.dept_understaffing_corrected, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL),
+    (jobs.describe_all, quality.DESCRIBE_SHIFTS_SQL),
 ]
 
 
@@ -57,6 +59,7 @@ CASES = [
 def test_large_table_is_dealt_to_more_tasks(spark, small, monkeypatch, job, sql):
     rows = jobs.read_table(spark, small, "shifts").count()
     monkeypatch.setattr(spread, "TASK_ROWS", rows // 11)
+    monkeypatch.setattr(quality, "TASK_ROWS", rows // 11)
     dealt, frame = [], type(spark.range(0))
     repartition = frame.repartition
     monkeypatch.setattr(frame, "repartition", lambda df, n, *keys: dealt.append(n) or repartition(df, n, *keys))
