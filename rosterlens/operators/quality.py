@@ -133,7 +133,7 @@ def duplicate_row_count(r: Roster) -> DataFrame:
     """Whole-row copies beyond the first in each roster table; NULLs compare equal."""
     frames = []
     for name, df in r.tables().items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        copies = spread(df, df.count(), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         frames.append(
             copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows")).select(
                 F.lit(name).alias("table_name"), "duplicate_rows"

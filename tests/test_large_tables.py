@@ -52,6 +52,7 @@ CASES = [
     (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
     (jobs.dept_understaffing_corrected, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL),
     (jobs.describe_all, quality.DESCRIBE_SHIFTS_SQL),
+    (jobs.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
 ]
 
 
