@@ -11,6 +11,9 @@ For each key the row that is last in the table's order wins. A change that is
 applied twice, or after a later one, therefore alters nothing. Nothing stored
 is replaced or removed; parts of past epochs can go once nobody reads them. A
 table has one writer at a time.
+
+Epoch 0 opens with the rows that a table starts from as they are, copies
+included; every later epoch opens with one row per key.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions.spread import spread
 from rosterlens.sources.storage import new_name, write_table
 
 #: Parts of an epoch before they are merged into one.
@@ -54,7 +58,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, epoch: int) -> None:
         part = new_name()
-        write_table(self._last(rows), f"{self.folder}/parts/{part}")
+        write_table(rows, f"{self.folder}/parts/{part}")
         entry = self.spark.createDataFrame([(epoch, part)], "epoch long, part string").coalesce(1)
         entry.write.mode("append").parquet(f"{self.folder}/log")
 
@@ -66,18 +70,25 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The table as of the last completed change."""
-        _, parts = self._epoch()
-        return self._rows(parts) if len(parts) == 1 else self._last(self._rows(parts))
+        epoch, parts = self._epoch()
+        rows = self._rows(parts)
+        return rows if epoch > 0 and len(parts) == 1 else self._last(spread(rows, rows.count(), *self.key))
+
+    def start(self, rows: DataFrame) -> None:
+        """Begin a new table with ``rows``, stored as they are; readers bring keys together."""
+        self._write(rows, 0)
 
     def append(self, changes: DataFrame) -> None:
         """Apply changes by storing only them; readers meet them on top of the table."""
         epoch, parts = self._epoch()
         if len(parts) < MERGE_AFTER:
-            self._write(changes, max(epoch, 0))
+            self._write(self._last(changes), max(epoch, 0))
         else:
             self.merge(changes)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes and store the whole table anew."""
         epoch, parts = self._epoch()
-        self._write(self._rows(parts).unionByName(changes) if parts else changes, epoch + 1)
+        stored = self._rows(parts) if parts else changes
+        rows = stored.unionByName(changes) if parts else changes
+        self._write(self._last(spread(rows, stored.count(), *self.key)), max(epoch, 0) + 1)

@@ -30,7 +30,7 @@ def start_corrections_stream(
     """
     table = shifts_table(messages.sparkSession, f"{folder}/shifts")
     if not table.exists():
-        table.merge(as_messages(shifts))
+        table.start(as_messages(shifts))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.append(batch.select("shift_id", "recorded_at", "correction_id", "op", *VALUE_COLUMNS))

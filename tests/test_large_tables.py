@@ -53,6 +53,7 @@ CASES = [
     (jobs.dept_understaffing_corrected, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL),
     (jobs.describe_all, quality.DESCRIBE_SHIFTS_SQL),
     (jobs.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
+    (jobs.shift_corrections_stream, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
 ]
 
 
