@@ -16,7 +16,7 @@ from roster_rows import assert_same_rows
 from rosterlens import jobs
 from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
-from rosterlens.operators import quality
+from rosterlens.operators import quality, staffing
 from rosterlens.plans import corrections, dashboard
 from rosterlens.sources import text
 
@@ -54,6 +54,7 @@ CASES = [
     (jobs.describe_all, quality.DESCRIBE_SHIFTS_SQL),
     (jobs.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
     (jobs.shift_corrections_stream, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
+    (jobs.present_shifts, staffing.PRESENT_SHIFTS_SQL),
 ]
 
 
