@@ -18,7 +18,7 @@ from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
 from rosterlens.operators import quality, staffing
 from rosterlens.plans import corrections, dashboard
-from rosterlens.sources import text
+from rosterlens.sources import cleaning, text
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,7 @@ CASES = [
     (jobs.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
     (jobs.shift_corrections_stream, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
     (jobs.present_shifts, staffing.PRESENT_SHIFTS_SQL),
+    (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
 ]
 
 
