@@ -11,7 +11,9 @@ the fact is checked against exactly what was loaded.
 Output layout under the target folder: ``<table>/`` holds the curated rows
 (``dates.full_date`` as a date), ``quarantine/<table>/`` the set-aside rows
 with a ``rule`` column, and ``load_report/`` one row of counts per table;
-``checked/`` holds all distinct rows with their rule and number of copies.
+``checked/`` holds all distinct rows with their rule and number of copies, and
+``unknown_staff/``, ``unknown_department/`` and ``unknown_date/`` the values
+that assignments refer to without a loaded row.
 Every output is written once into a new target folder; a rerun after a stop
 goes to a new target and produces the same tables, so rows are never doubled
 and nothing already stored is replaced.
@@ -24,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.spread import spread
 from rosterlens.model import PRIMARY_KEYS, ROSTER_TABLES, SCHEMAS, Roster
 from rosterlens.operators.enrich import CALENDAR_FORMAT
 from rosterlens.sources.storage import write_table
@@ -41,12 +44,14 @@ FACT_REFERENCES = (
 def _tag(df: DataFrame, key: str, extra: list[tuple[Column, str]]) -> DataFrame:
     """Distinct rows with their copy count and the first rule each breaks (NULL when none).
 
-    Copies collapse before the shuffle; a window per key then counts the
-    differing rows. Rows without a key are spread, as they need no count.
+    Copies collapse, then a window per key counts the differing rows; a large
+    table is shuffled once for both. Rows without a key are spread, as they
+    need no count.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    same_key = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(*cols)))
+    rows = spread(df.withColumn("_lone", F.when(F.col(key).isNull(), F.xxhash64(*cols))), df.count(), key, "_lone")
+    distinct = rows.groupBy(*cols, "_lone").agg(F.count(F.lit(1)).alias("_copies"))
+    same_key = Window.partitionBy(key, "_lone")
     rule = F.when(F.col(key).isNull(), F.lit("null_key")).when(F.col("_versions") > 1, F.lit("repeated_key"))
     for cond, name in extra:
         rule = rule.when(cond, F.lit(name))
@@ -101,18 +106,16 @@ def load_curated(raw: Roster, target: str) -> DataFrame:
     reports.append(_store("dates", dates_tagged, target, dates_cols))
 
     shifts = tables["shifts"]
-    # Copies collapse first; only distinct rows meet the loaded dimension keys.
+    # Only the references that no loaded row has, usually few, meet the assignments.
     tagged = _tag(shifts, "shift_id", [])
     unknown = None
     for col, dim, rule in FACT_REFERENCES:
-        keys = (
-            spark.read.parquet(f"{target}/{dim}")
-            .select(F.col(PRIMARY_KEYS[dim]).alias(col))
-            .distinct()
-            .withColumn(f"_has_{col}", F.lit(True))
-        )
-        tagged = tagged.join(keys, col, "left")
-        missing = F.col(f"_has_{col}").isNull()
+        keys = spark.read.parquet(f"{target}/{dim}").select(F.col(PRIMARY_KEYS[dim]).alias(col))
+        absent = shifts.filter(F.col(col).isNotNull()).select(col).distinct().join(keys, col, "left_anti")
+        write_table(absent, f"{target}/{rule}")
+        absent = spark.read.schema(absent.schema).parquet(f"{target}/{rule}").withColumn(f"_no_{col}", F.lit(True))
+        tagged = tagged.join(absent, col, "left")
+        missing = F.col(col).isNull() | F.col(f"_no_{col}").isNotNull()
         unknown = F.when(missing, F.lit(rule)) if unknown is None else unknown.when(missing, F.lit(rule))
     shifts_tagged = tagged.select(*shifts.columns, "_copies", F.coalesce(F.col("rule"), unknown).alias("rule"))
     reports.append(_store("shifts", shifts_tagged, target, [F.col(c) for c in shifts.columns]))

@@ -18,7 +18,7 @@ from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
 from rosterlens.operators import quality, staffing
 from rosterlens.plans import corrections, dashboard
-from rosterlens.sources import cleaning, text
+from rosterlens.sources import cleaning, curate, text
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,7 @@ CASES = [
     (jobs.shift_corrections_stream, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
     (jobs.present_shifts, staffing.PRESENT_SHIFTS_SQL),
     (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
+    (jobs.roster_load, curate.ROSTER_LOAD_SQL),
 ]
 
 
