@@ -57,6 +57,7 @@ CASES = [
     (jobs.present_shifts, staffing.PRESENT_SHIFTS_SQL),
     (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
     (jobs.roster_load, curate.ROSTER_LOAD_SQL),
+    (jobs.shift_corrections_merge, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
 ]
 
 
