@@ -182,6 +182,15 @@ def role_domains(r: Roster) -> DataFrame:
     )
 
 
+def _repeated_keys(name: str, df: DataFrame) -> DataFrame:
+    """Non-NULL key values minus distinct ones; only the key is brought together."""
+    key = PRIMARY_KEYS[name]
+    values = spread(df.select(key).filter(F.col(key).isNotNull()), df.count(), key).groupBy(key).agg((F.count("*") - 1).alias("repeats"))
+    return values.agg(F.coalesce(F.sum("repeats"), F.lit(0)).alias("violations")).select(
+        F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.lit("repeated_key").alias("rule"), "violations"
+    )
+
+
 def constraint_violations(r: Roster) -> DataFrame:
     """Declared constraints as an audit: NULL and repeated keys, over-long text, repeated names."""
     frames = []
@@ -189,7 +198,6 @@ def constraint_violations(r: Roster) -> DataFrame:
         checks: list[tuple[str, str, Column]] = []
         key = F.col(PRIMARY_KEYS[name])
         checks.append((PRIMARY_KEYS[name], "null_key", F.count_if(key.isNull())))
-        checks.append((PRIMARY_KEYS[name], "repeated_key", F.count(key) - F.count_distinct(key)))
         for c in df.columns:
             if c in COLUMN_WIDTHS:
                 checks.append((c, "too_long", F.count_if(F.length(c) > COLUMN_WIDTHS[c])))
@@ -210,6 +218,7 @@ def constraint_violations(r: Roster) -> DataFrame:
                 ],
             )
         )
+        frames.append(_repeated_keys(name, df))
     return _union_all(frames)
 
 

@@ -58,6 +58,7 @@ CASES = [
     (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
     (jobs.roster_load, curate.ROSTER_LOAD_SQL),
     (jobs.shift_corrections_merge, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
+    (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
 ]
 
 
