@@ -59,7 +59,7 @@ def dashboard_cube(r: Roster) -> DataFrame:
     )
     flexible = F.when(F.col("contract_type").isin("Contract", "Part-Time"), F.col("assignments")).otherwise(0)
     if not r.shifts_distinct:  # the sorts that follow hold a task's rows more than once
-        per_person = spread(per_person, 2 * r.shift_rows, "staff_id")
+        per_person = spread(per_person, 2 * r.shift_rows, "staff_id", direct=False)
     cells = (
         per_person.join(r.staff.select("staff_id", "role", "contract_type", "hourly_rate"), "staff_id", "left")
         .join(r.department.select("dept_id", "dept_name"), "dept_id", "left")

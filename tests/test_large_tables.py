@@ -74,6 +74,26 @@ def test_large_table_is_dealt_to_more_tasks(spark, small, monkeypatch, job, sql)
     assert max(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("rows,direct,tasks", [(75_000_000, True, 150), (450_000_000, True, 200), (450_000_000, False, 900), (600_000_000, True, 1200)])
+def test_reading_tasks_pass_rows_on_while_partitions_stay_small_enough(spark, rows, direct, tasks):
+    assert spread.spread(spark.range(10), rows, "id", direct=direct).rdd.getNumPartitions() == tasks
+
+
+DIRECT = [
+    (jobs.dept_understaffing_corrected, corrections.DEPT_UNDERSTAFFING_CORRECTED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DIRECT, ids=[c[0].__name__ for c in DIRECT])
+def test_assignments_are_passed_on_without_being_collected(spark, small, monkeypatch, job, sql):
+    monkeypatch.setattr(spread, "TASK_ROWS", 2)
+    dealt, frame = [], type(spark.range(0))
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *keys: dealt.append(n) or repartition(df, n, *keys))
+    assert_same_rows(job(spark, small), small, sql)
+    assert max(dealt) == 200
+
+
 def test_exported_text_files_have_a_bounded_number_of_rows(spark, small, monkeypatch, tmp_path):
     monkeypatch.setattr(text, "_FILE_ROWS", 20)
     path, r = f"{tmp_path}/master_csv", jobs._roster(spark, small)
