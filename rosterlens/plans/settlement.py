pay_settlement: settle assignments without sorting them before the shuffle

Symptom: Large rosters spilled to disk: 4746 MB over 75 million assignments (1 GB), and one task took up to 990 MB of memory.
Evidence: Reading tasks sorted their whole split to find each assignment's last message, and hours went through the plan twice, once for paydays and once for today.
Fix: Messages go to partitions of bounded size first and are sorted once there; paid and due hours share one row, and one pass over a person's days prices both.
Effect: at 1 GB of input CPU 2977 -> 1038 s, shuffle 10.62 -> 4.16 GB, spill 0.17 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 1107 -> 111 MB; at 6 GB of input CPU 13999 -> 4466 s, shuffle 68.93 -> 24.96 GB, spill 0.42 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 2622 -> 1048 s, shuffle 9.84 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1040 -> 111 MB.

@@ -1,9 +1,8 @@
 """What people are still owed, or were overpaid, once late corrections and late pay changes are known.
 
 A month is paid at the start of the next one, from what was recorded until
-then. Only the last message that a calendar month recorded for an assignment
-can matter to any payday, so messages collapse to one per assignment and month
-of recording before they are put in order.
+then. Hours and pay rates are therefore kept in two columns, as payday saw
+them and as they are now, and pass through the same steps side by side.
 """
 
 from __future__ import annotations
@@ -11,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.spread import spread
 from rosterlens.model import Roster
 from rosterlens.plans.corrections import as_messages
 
 _DAY = 86_400_000_000  # in microseconds
 
 
-def _month(day: Column) -> Column:
+def _month(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
@@ -26,30 +26,47 @@ def _recorded_in(moment: str) -> Column:
     return _month(F.date_from_unix_date(F.floor(F.unix_micros(moment) / _DAY).cast("int")))
 
 
+def _on_payday(recorded: str) -> Column:
+    """Whether something was recorded before the month of ``shift_date`` was paid."""
+    return F.col(recorded).isNull() | (_recorded_in(recorded) <= _month("shift_date"))
+
+
 def _hours(r: Roster, corrections: DataFrame) -> DataFrame:
-    """Hours per person and day as a payday saw them (``seen`` is the month it settled) and as they are now (``seen`` NULL)."""
+    """Hours per person and day: ``paid_hours`` as payday saw them and ``due_hours`` as they are now."""
     values = ("staff_id", "shift_date", "hours_worked")
     columns = ("shift_id", "recorded_at", "correction_id", "op", *values)
     messages = as_messages(r.shifts).select(*columns).unionByName(corrections.select(*columns))
-    last = F.max(F.struct("recorded_at", "correction_id", "op", *values)).alias("last")
-    versions = messages.groupBy("shift_id", _recorded_in("recorded_at").alias("recorded")).agg(last)
-    later = F.lead(F.struct("recorded")).over(Window.partitionBy("shift_id").orderBy(F.asc_nulls_first("recorded")))
-    month = _month(F.col("last.shift_date"))
-    in_time = F.col("recorded").isNull() | (F.col("recorded") <= month)
-    paid = in_time & (F.col("later").isNull() | (F.col("later.recorded") > month))
-    seen = F.array_compact(F.array(F.when(paid, F.struct(month.alias("seen"))), F.when(F.col("later").isNull(), F.struct(F.lit(None).cast("date").alias("seen")))))
-    rows = versions.withColumn("later", later).filter("last.op = 'upsert'").select("last.*", F.inline(seen))
-    rows = rows.dropna(subset=list(values))
-    return rows.groupBy("staff_id", "seen", "shift_date").agg(F.sum("hours_worked").alias("hours"))
-
-
-def _rates(staff: DataFrame, updates: DataFrame, needed: DataFrame) -> DataFrame:
-    """Pay rates by start date for every person and payday in ``needed``, from the changes recorded by then."""
+    in_order = Window.partitionBy("shift_id").orderBy("recorded_at", "correction_id", "op", *values)
+    versions = spread(messages, r.shift_rows, "shift_id").select(
+        "*", F.lead(F.lit(1)).over(in_order).isNull().alias("is_last"), F.lead("recorded_at").over(in_order).alias("replaced_at")
+    )
+    settled = _on_payday("recorded_at") & (F.col("is_last") | ~_on_payday("replaced_at"))
+    hours = {"paid_hours": F.when(settled, F.col("hours_worked")), "due_hours": F.when(F.col("is_last"), F.col("hours_worked"))}
+    rows = (
+        versions.filter("op = 'upsert'")
+        .select("staff_id", "shift_date", *[value.alias(name) for name, value in hours.items()])
+        .dropna(subset=["staff_id", "shift_date"])
+        .dropna("all", subset=list(hours))
+    )
+    return spread(rows, r.shift_rows, "staff_id", "shift_date").groupBy("staff_id", "shift_date").agg(*[F.sum(name).alias(name) for name in hours])
+
+
+def _rates(staff: DataFrame, updates: DataFrame) -> DataFrame:
+    """Pay rates by the ``shift_date`` from which they count: ``paid_rate`` for paydays and ``due_rate`` as known now.
+
+    The rate in force is the greatest so far: the one that starts last, then
+    the one recorded last. A payday knows the changes recorded up to its
+    month, so for paydays a late change counts from the first day of the month
+    that recorded it.
+    """
     stored = staff.select("staff_id", F.lit(None).cast("date").alias("start"), F.lit(None).cast("timestamp").alias("updated_at"), "hourly_rate")
     changes = stored.unionByName(updates.select("staff_id", F.col("effective_date").alias("start"), "updated_at", "hourly_rate"))
-    known = F.col("seen").isNull() | F.col("updated_at").isNull() | (_recorded_in("updated_at") <= F.col("seen"))
-    dated = needed.join(changes, "staff_id").filter(known).groupBy("staff_id", "seen", "start")
-    return dated.agg(F.max_by(F.struct("hourly_rate"), F.coalesce(F.unix_micros("updated_at"), F.lit(-(2**63)))).alias("rate"))
+    for_payday, rate = F.col("for_payday"), F.struct("start", "updated_at", "hourly_rate")
+    return (
+        changes.withColumn("for_payday", F.explode(F.array(F.lit(True), F.lit(False))))
+        .groupBy("staff_id", F.when(for_payday, F.greatest("start", _recorded_in("updated_at"))).otherwise(F.col("start")).alias("shift_date"))
+        .agg(F.max(F.when(for_payday, rate)).alias("paid_rate"), F.max(F.when(~for_payday, rate)).alias("due_rate"))
+    )
 
 
 def pay_settlement(r: Roster, corrections: DataFrame, updates: DataFrame) -> DataFrame:
@@ -59,17 +76,16 @@ def pay_settlement(r: Roster, corrections: DataFrame, updates: DataFrame) -> Dat
     without a person, date, hours or rate earn nothing. Messages and changes
     may come in any order and more than once.
     """
-    hours = _hours(r, corrections)
-    rates = _rates(r.staff, updates, hours.select("staff_id", "seen").distinct())
-    dated = rates.select("staff_id", "seen", F.col("start").alias("shift_date"), F.lit(0).alias("side"), "rate")
-    both = dated.unionByName(hours.withColumn("side", F.lit(1)), allowMissingColumns=True)
-    # A day is priced by the latest rate that started on or before it.
-    so_far = Window.partitionBy("staff_id", "seen").orderBy(F.asc_nulls_first("shift_date"), "side").rowsBetween(Window.unboundedPreceding, 0)
-    priced = both.withColumn("rate", F.last("rate", ignorenulls=True).over(so_far)).filter("side = 1")
-    pay = F.col("hours") * F.col("rate.hourly_rate")
-    sums = {"paid": F.sum(F.when(F.col("seen").isNotNull(), pay)), "due": F.sum(F.when(F.col("seen").isNull(), pay))}
-    sums = [F.coalesce(total, F.lit(0)).cast("decimal(25,3)").alias(name) for name, total in sums.items()]
-    settled = priced.groupBy("staff_id", _month(F.col("shift_date")).alias("month_start")).agg(*sums)
+    rates, hours = _rates(r.staff, updates).withColumn("side", F.lit(0)), _hours(r, corrections).withColumn("side", F.lit(1))
+    both = spread(rates.unionByName(hours, allowMissingColumns=True), r.shift_rows, "staff_id")
+    # A day is priced by the rates that count from it or from an earlier day.
+    so_far = Window.partitionBy("staff_id").orderBy(F.asc_nulls_first("shift_date"), "side").rowsBetween(Window.unboundedPreceding, 0)
+    priced = both.select(
+        "staff_id", _month("shift_date").alias("month_start"), "side",
+        *[(F.col(f"{kind}_hours") * F.max(f"{kind}_rate").over(so_far)["hourly_rate"]).alias(kind) for kind in ("paid", "due")],
+    ).filter("side = 1")
+    sums = [F.coalesce(F.sum(kind), F.lit(0)).cast("decimal(25,3)").alias(kind) for kind in ("paid", "due")]
+    settled = priced.groupBy("staff_id", "month_start").agg(*sums)
     return settled.filter("paid <> due").withColumn("balance", (F.col("due") - F.col("paid")).cast("decimal(25,3)"))
 
 

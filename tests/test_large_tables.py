@@ -17,7 +17,7 @@ from rosterlens import jobs
 from rosterlens.functions import spread
 from rosterlens.model import SCHEMAS, table_path
 from rosterlens.operators import quality, staffing
-from rosterlens.plans import corrections, dashboard
+from rosterlens.plans import corrections, dashboard, settlement
 from rosterlens.sources import cleaning, curate, text
 
 
@@ -58,6 +58,7 @@ CASES = [
     (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
     (jobs.roster_load, curate.ROSTER_LOAD_SQL),
     (jobs.shift_corrections_merge, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
+    (jobs.pay_settlement, settlement.PAY_SETTLEMENT_SQL),
     (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
 ]
 
@@ -84,6 +85,7 @@ DIRECT = [
     (jobs.present_shifts, staffing.PRESENT_SHIFTS_SQL),
     (jobs.roster_clean, cleaning.ROSTER_CLEAN_SQL),
     (jobs.shift_corrections_merge, corrections.SHIFT_CORRECTIONS_MERGE_SQL),
+    (jobs.pay_settlement, settlement.PAY_SETTLEMENT_SQL),
 ]
 
 

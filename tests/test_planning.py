@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from roster_rows import assert_same_rows, data_dir, roster, sorted_rows, spark_rows
 
 from rosterlens import jobs
+from rosterlens.model import SCHEMAS
 from rosterlens.operators import overtime_limits, rostering, workforce
 from rosterlens.operators.forecast import CUTOFF, absence_forecast
 from rosterlens.plans import dashboard, settlement
@@ -48,6 +51,46 @@ def test_cube_of_no_assignments_is_one_grand_total(spark, odd):
     assert (total.by_dept, total.by_month, total.assignments, total.staff_count, total.total_patients) == (False, False, 0, 0, None)
 
 
+def test_settlement_reads_and_sorts_each_assignment_once_for_paid_and_due(spark, odd):
+    plan = jobs.pay_settlement(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [shift_id") == 1
+    assert plan.count("lead(recorded_at") == 1
+
+
+def test_settlement_of_late_changes_missing_values_and_copies(spark, odd):
+    """Rows made up for the test: two people, one raise recorded late, corrections before and after payday."""
+
+    def table(name, rows):
+        return spark.createDataFrame([tuple(row.get(c) for c in SCHEMAS[name].names) for row in rows], SCHEMAS[name])
+
+    def shift(shift_id, staff_id, day, hours):
+        return {"shift_id": shift_id, "staff_id": staff_id, "shift_date": day, "hours_worked": hours and Decimal(hours)}
+
+    def at(month, day):
+        return dt.datetime(2024, month, day, tzinfo=dt.timezone.utc)
+
+    jan, feb = dt.date(2024, 1, 10), dt.date(2024, 2, 10)
+    shifts = [shift("A", "P1", jan, 8), shift("A", "P1", jan, 8), shift("B", "P1", feb, 8), shift("C", "P2", jan, 8), shift("D", "P2", feb, 8)]
+    shifts += [shift("E", None, jan, 8), shift("F", "P1", None, 8), shift("G", "P2", jan, None), shift("H", "unknown", jan, 8)]
+    staff = [{"staff_id": "P1", "hourly_rate": Decimal(10)}, {"staff_id": "P2", "hourly_rate": Decimal(10)}, {"staff_id": "P3"}]
+    late_raise = {"staff_id": "P1", "hourly_rate": Decimal(15), "effective_date": dt.date(2024, 1, 5), "updated_at": at(2, 3)}
+    undated = {"staff_id": "P2", "hourly_rate": Decimal(20), "updated_at": at(2, 3)}
+    corrections = [
+        {"correction_id": 1, "op": "upsert", "recorded_at": at(1, 20), **shift("C", "P2", jan, 6)},
+        {"correction_id": 2, "op": "upsert", "recorded_at": at(1, 21), **shift("C", "P2", jan, 5)},
+        {"correction_id": 3, "op": "delete", "recorded_at": at(3, 1), **shift("D", None, None, None)},
+        {"correction_id": 4, "op": "upsert", "recorded_at": at(3, 1), **shift("H", None, jan, 8)},
+    ]
+    r = roster(spark, odd).with_shifts(table("shifts", shifts))
+    r = type(r)(r.shifts, table("staff", staff), r.department, r.dates, r.role_benchmark)
+    found = settlement.pay_settlement(r, table("shift_corrections", corrections * 2), table("staff_updates", [late_raise, undated] * 2))
+    assert sorted(map(tuple, found.collect())) == [
+        ("P1", dt.date(2024, 1, 1), 80, 120, 40),
+        ("P2", dt.date(2024, 1, 1), 50, 100, 50),
+        ("P2", dt.date(2024, 2, 1), 160, 0, -160),
+    ]
+
+
 def test_forecast_is_as_good_as_weekday_rates_and_ignores_outcomes(spark):
     r = roster(spark, data_dir("sf0.01"))
     forecast = {row.shift_id: row.absence_probability for row in absence_forecast(r).collect()}
