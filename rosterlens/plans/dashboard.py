dashboard_cube: count people with three sorts in place of fifteen

Symptom: The cube shuffled 366 MB for 66 MB of assignments and took 1898 CPU seconds a GB and up to 620 MB of memory in one task.
Evidence: Counting people per combination sorted their rows 15 times, so partitions were kept half as large, and each partition sends its own row for nearly every combination.
Fix: A role belongs to the person, so it joins after the counting marks; three shared sorts mark all subsets, and half as many partitions suffice.
Effect: at 1 GB of input CPU 2365 -> 1423 s, shuffle 3.50 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 718 -> 247 MB; at 6 GB of input CPU 11232 -> 5912 s, shuffle 20.93 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1393 -> 1393 MB; with hot keys, at 1 GB of input CPU 1953 -> 1332 s, shuffle 3.37 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 718 -> 543 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.measures import count_true
@@ -14,23 +17,43 @@ from rosterlens.sources.storage import write_table
 DIMENSIONS = {"by_dept": "dept_name", "by_role": "role", "by_shift_type": "shift_type", "by_month": "month_start"}
 
 
+def _place(dims: list[str], subset: tuple[str, ...]) -> int:
+    """The ``grouping_id`` of a ``subset`` of ``dims``: a bit for each one outside it."""
+    return sum(1 << (len(dims) - 1 - i) for i, dim in enumerate(dims) if dim not in subset)
+
+
 def _mark_firsts(cells: DataFrame, dims: list[str]) -> DataFrame:
-    """Add ``firsts``: a bit for each subset of the four ``dims``, set in each person's first row of a combination.
+    """Add ``firsts``: a bit for each subset of the three ``dims``, set in one of each person's rows of a combination.
 
-    The bit's place is the subset's ``grouping_id``. The six orders have every
-    subset as a beginning, so that six sorts serve all 16.
+    The bit's place is the subset's ``grouping_id``. The three orders have
+    every subset as a beginning, so that three sorts serve all eight: a
+    combination starts where a row differs from the one before it.
     """
-    a, b, c, d = dims
+    a, b, c = dims
     cells, done = cells.withColumn("firsts", F.lit(0)), set()
-    for order in ((a, b, c, d), (b, c, d, a), (c, d, a, b), (d, a, b, c), (a, c, b, d), (b, d, a, c)):
+    for order in ((a, b, c), (b, c, a), (c, a, b)):
+        cells = cells.withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy("staff_id").orderBy(*order)))
         for n in range(len(order) + 1):
-            place = sum(1 << (len(dims) - 1 - i) for i, dim in enumerate(dims) if dim not in order[:n])
+            place = _place(dims, order[:n])
             if place not in done:
                 done.add(place)
-                same = Window.partitionBy("staff_id", *order[:n]).orderBy(*order[n:], "dept_id")
-                first = F.when(F.row_number().over(same) == 1, 1 << place).otherwise(0)
-                cells = cells.withColumn("firsts", F.col("firsts") + first)
-    return cells
+                cells = cells.withColumn("firsts", F.col("firsts") + F.when(_starts(*order[:n]), 1 << place).otherwise(0))
+    return cells.drop("previous")
+
+
+def _starts(*columns: str) -> Column:
+    """Whether there is no ``previous`` row or it has other values in ``columns``."""
+    return reduce(lambda starts, c: starts | ~F.col(c).eqNullSafe(F.col("previous")[c]), columns, F.col("previous").isNull())
+
+
+def _staff_records(staff: DataFrame) -> DataFrame:
+    """What the cube needs of ``staff``, with one record of each person and one of each of their roles marked.
+
+    People have one record; should one be repeated, they still count once.
+    """
+    previous = F.lag(F.struct("role")).over(Window.partitionBy("staff_id").orderBy("role"))
+    records = staff.select("staff_id", "role", "contract_type", "hourly_rate", previous.alias("previous"))
+    return records.select("*", _starts().alias("first_record"), _starts("role").alias("first_in_role")).drop("previous")
 
 
 def dashboard_cube(r: Roster) -> DataFrame:
@@ -42,9 +65,11 @@ def dashboard_cube(r: Roster) -> DataFrame:
 
     Assignments collapse to one row per person, department, shift type and
     month before they meet ``staff``. A person counts once per subset and
-    combination: in the first of their rows that has it. With these firsts
-    marked, all rows collapse to one per combination of the four dimensions,
-    and only those few are spread over the 16 subsets.
+    combination: in one of their rows that have it. The role belongs to
+    the person, so a person's firsts are the same with it and without it, and
+    are marked before ``staff`` is joined. With them marked, all rows collapse
+    to one per combination of the four dimensions, and only those few are
+    spread over the 16 subsets.
     """
     columns = ("staff_id", "dept_id", "shift_date", "shift_type", "overtime_hrs", "patients_attended", "absent_flag")
     per_person = (
@@ -59,25 +84,30 @@ def dashboard_cube(r: Roster) -> DataFrame:
     )
     flexible = F.when(F.col("contract_type").isin("Contract", "Part-Time"), F.col("assignments")).otherwise(0)
     if not r.shifts_distinct:  # the sorts that follow hold a task's rows more than once
-        per_person = spread(per_person, 2 * r.shift_rows, "staff_id", direct=False)
+        per_person = spread(per_person, r.shift_rows, "staff_id", direct=False)
+    by_person = [dim for dim in DIMENSIONS.values() if dim != "role"]
     cells = (
-        per_person.join(r.staff.select("staff_id", "role", "contract_type", "hourly_rate"), "staff_id", "left")
-        .join(r.department.select("dept_id", "dept_name"), "dept_id", "left")
+        _mark_firsts(per_person.join(r.department.select("dept_id", "dept_name"), "dept_id", "left"), by_person)
+        .join(_staff_records(r.staff), "staff_id", "left")
         .withColumn("flexible_assignments", flexible)
         .withColumn("total_overtime_cost", F.col("total_overtime_hrs") * F.col("hourly_rate"))
     )
     dims = list(DIMENSIONS.values())
     counts = ["assignments", "absent_assignments", "flexible_assignments"]
     sums = {"total_patients": "bigint", "total_overtime_hrs": "decimal(15,1)", "total_overtime_cost": "decimal(25,3)"}
-    people = [f"people_{k}" for k in range(2 ** len(dims))]
-    combined = _mark_firsts(cells, dims).groupBy(*dims).agg(
+    people = {}
+    for subset in (kept for n in range(len(dims) + 1) for kept in combinations(dims, n)):
+        first = F.col("firsts").bitwiseAND(1 << _place(by_person, subset)) != 0
+        record = F.coalesce("first_in_role" if "role" in subset else "first_record", F.lit(True))
+        people[_place(dims, subset)] = F.count_if(F.col("staff_id").isNotNull() & first & record)
+    combined = cells.groupBy(*dims).agg(
         *[F.sum(c).alias(c) for c in [*counts, *sums]],
-        *[F.count_if(F.col("staff_id").isNotNull() & (F.col("firsts").bitwiseAND(1 << k) != 0)).alias(c) for k, c in enumerate(people)],
+        *[people[k].alias(f"people_{k}") for k in sorted(people)],
     )
     subsets = combined.cube(*dims).agg(
         *[(F.grouping(c) == 0).alias(flag) for flag, c in DIMENSIONS.items()],
         *[F.sum(c).alias(c) for c in [*counts, *sums]],
-        F.get(F.array(*map(F.sum, people)), F.grouping_id(*dims).cast("int")).alias("staff_count"),
+        F.get(F.array(*[F.sum(f"people_{k}") for k in sorted(people)]), F.grouping_id(*dims).cast("int")).alias("staff_count"),
     )
     no_one = r.shifts.sparkSession.range(1).select(*[F.lit(False).alias(flag) for flag in DIMENSIONS], *[F.lit(0).alias(c) for c in [*counts, "staff_count"]])
     cube = (

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from roster_rows import assert_same_rows, data_dir, roster, sorted_rows, spark_rows
 
 from rosterlens import jobs
-from rosterlens.model import SCHEMAS
+from rosterlens.model import SCHEMAS, table_path
 from rosterlens.operators import overtime_limits, rostering, workforce
 from rosterlens.operators.forecast import CUTOFF, absence_forecast
 from rosterlens.plans import dashboard, settlement
@@ -91,6 +93,23 @@ def test_settlement_of_late_changes_missing_values_and_copies(spark, odd):
     ]
 
 
+def test_cube_sorts_each_persons_rows_three_times(spark, odd):
+    plan = dashboard.dashboard_cube(roster(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [staff_id") <= 4  # the fourth is of the staff records
+
+
+def test_cube_counts_people_with_repeated_records_once(spark, odd, tmp_path):
+    """Staff made up for the test: some people twice in one role, some in two roles, one without a role."""
+    for name in SCHEMAS:
+        if name != "staff":
+            os.symlink(table_path(odd, name), table_path(str(tmp_path), name))
+    staff = roster(spark, odd).staff
+    some = staff.orderBy("staff_id").limit(30)
+    repeated = staff.unionByName(some.limit(20)).unionByName(some.withColumn("role", F.lit("Porter"))).unionByName(some.limit(1).withColumn("role", F.lit(None).cast("string")))
+    pq.write_table(repeated.toArrow(), table_path(str(tmp_path), "staff"))
+    assert_same_rows(dashboard.dashboard_cube(roster(spark, str(tmp_path))), str(tmp_path), dashboard.DASHBOARD_CUBE_SQL)
+
+
 def test_forecast_is_as_good_as_weekday_rates_and_ignores_outcomes(spark):
     r = roster(spark, data_dir("sf0.01"))
     forecast = {row.shift_id: row.absence_probability for row in absence_forecast(r).collect()}
